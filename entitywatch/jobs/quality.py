@@ -80,6 +80,21 @@ select snapshot_id, case when prop = 'id' then 'Key' else prop end as Property_K
 from v where val is not null group by all
 """
 
+# Oracle: the snapshot series with dates, positions and sizes.
+SNAPSHOT_INVENTORY_SQL = f"""
+with m as (select snapshot_id, min(snapshot_date) as snapshot_date, count(*) as markers
+           from snapshot_markers group by all),
+p as (select *, (row_number() over (order by snapshot_id) - 1)::int as position from m),
+i as (select snapshot_id, id, count(*) as copies from entity_snapshots group by all),
+s as (select snapshot_id, sum(copies)::bigint as rows, count(*) as entities,
+             count(*) filter (where copies > 1) as repeated_ids from i group by all),
+v as (unpivot (select snapshot_id, {_UNPIVOT} from entity_snapshots) on {_UNPIVOT} into name prop value val),
+f as (select snapshot_id, count(distinct prop)::int as properties from v where val is not null group by all)
+select p.snapshot_id, p.snapshot_date, p.position, coalesce(s.rows, 0), coalesce(s.entities, 0),
+       coalesce(s.repeated_ids, 0), coalesce(f.properties, 0), p.markers
+from p left join s using (snapshot_id) left join f using (snapshot_id)
+"""
+
 # Oracle: snapshot positions and the demo clock's dates.
 ASSIGN_SNAPSHOT_DATES_SQL = """
 with s as (select distinct snapshot_id from snapshot_markers),
@@ -164,13 +179,13 @@ def snapshot_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     profiled = ["id"] + attribute_columns(raw)
     per_id = raw.groupBy(SNAPSHOT_ID, "id").agg(
         F.count(F.lit(1)).alias("copies"),
-        *[F.max(F.col(f"`{c}`").isNotNull().cast("int")).alias(c) for c in profiled],
+        *[F.max(F.col(f"`{c}`").isNotNull().cast("int")).alias(f"has__{c}") for c in profiled],
     )
     sizes = per_id.groupBy(SNAPSHOT_ID).agg(
         F.sum("copies").alias("rows"),
         F.count(F.lit(1)).alias("entities"),
         F.count(F.when(F.col("copies") > 1, 1)).alias("repeated_ids"),
-        sum(F.max(c) for c in profiled).cast("int").alias("properties"),
+        sum(F.max(f"has__{c}") for c in profiled).cast("int").alias("properties"),
     )
     per_marker = markers.groupBy(SNAPSHOT_ID).agg(
         F.min("snapshot_date").alias("snapshot_date"), F.count(F.lit(1)).alias("markers")
@@ -190,3 +205,9 @@ def snapshot_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.col("markers").cast("bigint").alias("markers"),
         )
     )
+
+
+# Oracle: the three metrics of every dated snapshot.
+SNAPSHOT_QUALITY_METRICS_SQL = (
+    f"({COUNT_ENTITIES_BY_TYPE_SQL}) union all ({COUNT_ENTITIES_BY_TAG_SQL}) union all ({PROPERTY_UNIQUENESS_SQL})"
+)

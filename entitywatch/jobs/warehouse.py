@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entitywatch.jobs.common import DEFAULT_AS_OF, raw_entities
+from entitywatch.jobs.quality import SNAPSHOT_QUALITY_METRICS_SQL
 from entitywatch.operators import metrics
 from entitywatch.operators.cleaning import latest_snapshot_id, prepare_entities, rows_of_snapshot
 from entitywatch.plans import star
@@ -31,6 +32,31 @@ from entitywatch.session import run_dir
 from entitywatch.sources import tables
 from entitywatch.sources.tables import METRIC_DIM_SCHEMA, TAG_DIM_SCHEMA, TYPE_DIM_SCHEMA, attribute_columns
 
+# Oracle: the stored history after upserting every snapshot's metric rows; stored repeats of a
+# key collapse to the greatest row.
+FACT_DATA_QUALITY_SQL = f"""
+with n as ({SNAPSHOT_QUALITY_METRICS_SQL}),
+s as (select distinct on (Key) * from quality_history where Key not in (select Key from n)
+      order by Key, Date_Key desc nulls last, EntityType_Key desc nulls last, Property_Key desc nulls last,
+               Tag_Key desc nulls last, Metric_Key desc nulls last, Value desc nulls last)
+select * from n union all select * from s
+"""
+
+# Oracle: metric keys of the upserted history with their title-cased labels.
+DIM_METRIC_SQL = f"""
+with h as ({FACT_DATA_QUALITY_SQL}), k as (select distinct Metric_Key as Key from h)
+select Key, array_to_string(list_transform(regexp_extract_all(replace(Key, '.', ' '), '(\\p{{L}}+|\\P{{L}}+)'),
+       lambda r: case when regexp_matches(r, '^\\p{{L}}') then upper(r[1]) || lower(r[2:]) else r end), '') as Metric
+from k
+"""
+
+# Oracle: every type of every snapshot with its label, merged with the stored rows.
+DIM_ENTITY_TYPE_SQL = """
+select Key, EntityType from type_dim
+union
+select distinct entityType, trim(replace(entityType, '/', ' ')) from entity_snapshots
+"""
+
 
 def _warehouse(spark: SparkSession, purpose: str, warehouse_dir: str | None, **kwargs) -> Warehouse:
     return Warehouse(spark, warehouse_dir or run_dir(spark, purpose), **kwargs)

@@ -13,6 +13,7 @@ CASES = [
     ("property_uniqueness", quality.PROPERTY_UNIQUENESS_SQL),
     ("property_cardinality", quality.PROPERTY_CARDINALITY_SQL),
     ("assign_snapshot_dates", quality.ASSIGN_SNAPSHOT_DATES_SQL),
+    ("snapshot_inventory", quality.SNAPSHOT_INVENTORY_SQL),
 ]
 
 
