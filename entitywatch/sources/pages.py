@@ -105,14 +105,23 @@ def land_snapshot(
     The data folder must not exist yet (earlier snapshots are never
     touched); the marker is appended only after the data write succeeded.
     """
-    path = f"{landing_root.rstrip('/')}/entities/{SNAPSHOT_ID}={snapshot_id}"
+    path = landed_path(landing_root, snapshot_id)
     flat.drop(SNAPSHOT_ID).write.mode("errorifexists").parquet(path)
+    write_marker(spark, landing_root, snapshot_id, source)
+    return path
+
+
+def landed_path(landing_root: str, snapshot_id: int) -> str:
+    return f"{landing_root.rstrip('/')}/entities/{SNAPSHOT_ID}={snapshot_id}"
+
+
+def write_marker(spark: SparkSession, landing_root: str, snapshot_id: int, source: str = "search-pages") -> None:
+    """Append the completion marker of a landed snapshot (dated by the UTC day of landing)."""
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     marker = spark.createDataFrame(
-        [(int(snapshot_id), now.date(), path, now, source)], MARKER_SCHEMA
+        [(int(snapshot_id), now.date(), landed_path(landing_root, snapshot_id), now, source)], MARKER_SCHEMA
     )
     marker.write.mode("append").parquet(f"{landing_root.rstrip('/')}/markers")
-    return path
 
 
 def read_landed(spark: SparkSession, landing_root: str) -> DataFrame:
