@@ -33,6 +33,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    os.environ["PYTHONPATH"] = os.pathsep.join(p for p in [repo, os.environ.get("PYTHONPATH", "")] if p)
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     session = (
         SparkSession.builder.master("local[*]")
