@@ -104,6 +104,55 @@ select snapshot_id, position, (date '2025-01-24' - (n - position)::int) as assig
 """
 
 
+def _sql_day(c: str) -> str:
+    """DuckDB: ISO-8601 text to its day, offset ignored, fraction rounded up to the microsecond."""
+    local = f"regexp_replace({c}, '([Zz]|[+-]\\d{{2}}(:?\\d{{2}})?)$', '')"
+    whole = f"regexp_replace({local}, '[.,]\\d+$', '')"
+    nanos = f"cast(rpad(coalesce(nullif(regexp_extract({local}, '[.,](\\d+)$', 1), ''), '0'), 9, '0')[1:9] as bigint)"
+    more = f"(regexp_extract({local}, '[.,]\\d{{9}}(\\d*)$', 1) similar to '.*[1-9].*')::int"
+    stamp = f"cast({whole} as timestamp) + to_microseconds(({nanos} + {more} + 999) // 1000)"
+    return f"case when {c} is null or {c} = '' then null else strftime(cast({stamp} as date), '%Y-%m-%d') end"
+
+
+def _sql_items(c: str) -> str:
+    return f"string_split(replace(trim(coalesce({c}, '[]'), '[]'), '''', ''), ', ')"
+
+
+# Oracle: every landed row cleaned: days, date order repaired, list text parsed.
+CLEAN_SNAPSHOT_SERIES_SQL = f"""
+with d as (select *, {_sql_day("discoveryDate")} as dd, {_sql_day("createdDate")} as cd,
+                     {_sql_day("modifiedDate")} as md from entity_snapshots)
+select snapshot_id, id as Key, name, entityType, dd as discoveryDate,
+       case when cd > md then md else cd end as createdDate,
+       case when cd > md then cd else md end as modifiedDate,
+       {_sql_items("codes")} as codes, {_sql_items("tags")} as tags,
+       organization_address, organization_industry, organization_name, organization_website, person_email,
+       person_lastName, user_email, user_firstName, user_jobTitle, user_lastName, user_notes, user_phoneNumber
+from d
+"""
+
+# Oracle: per snapshot and type, rows whose cleaned created day is after the modified day.
+DATE_ORDER_REPAIRS_SQL = f"""
+with d as (select snapshot_id, entityType, {_sql_day("createdDate")} as c, {_sql_day("modifiedDate")} as m
+           from entity_snapshots)
+select snapshot_id, entityType, count(*), count(*) filter (where c > m),
+       count(*) filter (where c is null or m is null) from d group by all
+"""
+
+# Oracle: share of each type's rows with a non-empty value, per property and dated snapshot.
+PROPERTY_COMPLETENESS_SQL = f"""
+with dt as (select snapshot_id, strftime(min(snapshot_date), '%Y-%m-%d') as Date_Key
+            from snapshot_markers group by snapshot_id),
+v as (select snapshot_id, entityType, prop, val
+      from (select snapshot_id, entityType, {", ".join(_PROFILED[1:])} from entity_snapshots where entityType is not null)
+      unpivot include nulls (val for prop in ({", ".join(_PROFILED[1:])}))),
+r as (select snapshot_id, entityType, prop, count(*) filter (where val <> '') / count(*) as share from v group by all)
+select substr(sha256(Date_Key || '|' || entityType || '|' || prop || '||properties.completeness'), 1, 16),
+       Date_Key, entityType, prop, null::varchar, 'properties.completeness', share
+from r join dt using (snapshot_id)
+"""
+
+
 def count_entities_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many entities of each type each landed snapshot holds, as metric rows."""
     entities = clean_entities(spark, tables_dir)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entitywatch.jobs.common import DEFAULT_AS_OF, raw_entities
-from entitywatch.jobs.quality import SNAPSHOT_QUALITY_METRICS_SQL
+from entitywatch.jobs.quality import CLEAN_SNAPSHOT_SERIES_SQL, SNAPSHOT_QUALITY_METRICS_SQL
 from entitywatch.operators import metrics
 from entitywatch.operators.cleaning import latest_snapshot_id, prepare_entities, rows_of_snapshot
 from entitywatch.plans import star
@@ -57,6 +57,84 @@ union
 select distinct entityType, trim(replace(entityType, '/', ' ')) from entity_snapshots
 """
 
+_CLEAN = f"c as ({CLEAN_SNAPSHOT_SERIES_SQL})"
+_FACT = "f as (select * exclude (snapshot_id) from c where snapshot_id = (select max(snapshot_id) from entity_snapshots))"
+_CAL = """cal as (select strftime(d, '%Y-%m-%d') as Key, strftime(d, '%Y-%m') as Month, strftime(d, '%Y') as Year
+       from (select unnest(generate_series(date '2020-01-01', date '2025-12-31', interval 1 day))::date as d))"""
+_TAG_DIM = f"""td as (select Key, Tag from tag_dim union
+       select distinct t, replace(t, 'T:', '') from (select unnest(tags) as t from c) where t <> '')"""
+_BRIDGE = "b as (select Key as Entity_Key, t as Tag_Key from (select Key, unnest(tags) as t from f) where t <> '')"
+
+# Oracle: the cleaned rows of the latest snapshot with rows.
+FACT_ENTITIES_SQL = f"with {_CLEAN}, {_FACT} select * from f"
+
+# Oracle: one row per non-empty tag occurrence of the latest snapshot.
+BRIDGE_ENTITIES_TAGS_SQL = f"with {_CLEAN}, {_FACT}, {_BRIDGE} select * from b"
+
+# Oracle: stored tag dimension merged with every non-empty tag item.
+DIM_TAG_SQL = f"with {_CLEAN}, {_TAG_DIM} select * from td"
+
+# Oracle: every property key of the upserted history with its label.
+DIM_PROPERTY_SQL = f"""
+with h as ({FACT_DATA_QUALITY_SQL})
+select distinct Property_Key, replace(Property_Key, '_', ' ') from h where Property_Key is not null
+"""
+
+# Oracle: the metric dimension with the catalogue's type and description.
+DIM_METRIC_EXTENDED_SQL = f"""
+with m as ({DIM_METRIC_SQL})
+select m.Key, m.Metric, c.metric_type, c.description from m left join metric_catalog c on c.metric_key = m.Key
+"""
+
+# Oracle: current entities with each bridge row and tag label.
+ENTITIES_WITH_TAGS_SQL = f"""
+with {_CLEAN}, {_FACT}, {_BRIDGE}, {_TAG_DIM}
+select f.Key, f.name, f.entityType, b.Tag_Key, td.Tag
+from f left join b on b.Entity_Key = f.Key left join td on td.Key = b.Tag_Key
+"""
+
+# Oracle: current entities with the calendar month and year of their three dates.
+ENTITY_CALENDAR_ROLES_SQL = f"""
+with {_CLEAN}, {_FACT}, {_CAL}
+select f.Key, f.discoveryDate, a.Month, a.Year, f.createdDate, b.Month, b.Year, f.modifiedDate, m.Month, m.Year
+from f left join cal a on a.Key = f.discoveryDate left join cal b on b.Key = f.createdDate
+left join cal m on m.Key = f.modifiedDate
+"""
+
+# Oracle: dated rows, rows outside the calendar and the earliest day per date role.
+DATES_OUTSIDE_CALENDAR_SQL = f"""
+with {_CLEAN}, {_FACT},
+r as (select 'discovery' as role, discoveryDate as d from f union all select 'created', createdDate from f
+      union all select 'modified', modifiedDate from f)
+select role, count(d), count(d) filter (where d < '2020-01-01' or d > '2025-12-31'), min(d) from r group by role
+"""
+
+# Oracle: current entities per type by calendar month of discovery.
+ENTITIES_BY_DISCOVERY_MONTH_SQL = f"""
+with {_CLEAN}, {_FACT}, {_CAL}
+select cal.Year, cal.Month, f.entityType, count(*) from f left join cal on cal.Key = f.discoveryDate group by all
+"""
+
+# Oracle: dimension keys that no current row or bridge row uses.
+ORPHAN_DIMENSION_MEMBERS_SQL = f"""
+with {_CLEAN}, {_FACT}, {_BRIDGE}, {_TAG_DIM},
+ty as (select Key from type_dim union select distinct entityType from c)
+select 'EntityType', Key from ty where not exists (select 1 from f where f.entityType is not distinct from ty.Key)
+union all
+select distinct 'Tag', Key from td where Key not in (select Tag_Key from b)
+"""
+
+# Oracle: the upserted history with type, tag, metric and calendar labels.
+LABELED_METRIC_HISTORY_SQL = f"""
+with h as ({FACT_DATA_QUALITY_SQL}), {_CLEAN}, {_TAG_DIM}, {_CAL},
+ty as (select Key, EntityType from type_dim union select distinct entityType, trim(replace(entityType, '/', ' ')) from c),
+m as ({DIM_METRIC_SQL})
+select h.Key, h.Date_Key, h.EntityType_Key, ty.EntityType, h.Property_Key, h.Tag_Key, td.Tag, h.Metric_Key,
+       m.Metric, cal.Month, cal.Year, h.Value
+from h left join ty on ty.Key = h.EntityType_Key left join td on td.Key = h.Tag_Key
+left join m on m.Key = h.Metric_Key left join cal on cal.Key = h.Date_Key
+"""
+
 
 def _warehouse(spark: SparkSession, purpose: str, warehouse_dir: str | None, **kwargs) -> Warehouse:
     return Warehouse(spark, warehouse_dir or run_dir(spark, purpose), **kwargs)

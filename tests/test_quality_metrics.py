@@ -14,6 +14,9 @@ CASES = [
     ("property_cardinality", quality.PROPERTY_CARDINALITY_SQL),
     ("assign_snapshot_dates", quality.ASSIGN_SNAPSHOT_DATES_SQL),
     ("snapshot_inventory", quality.SNAPSHOT_INVENTORY_SQL),
+    ("clean_snapshot_series", quality.CLEAN_SNAPSHOT_SERIES_SQL),
+    ("date_order_repairs", quality.DATE_ORDER_REPAIRS_SQL),
+    ("property_completeness", quality.PROPERTY_COMPLETENESS_SQL),
 ]
 
 

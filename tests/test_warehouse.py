@@ -129,3 +129,26 @@ def test_labels(spark):
     row = df.select(entity_type_label(F.col("t")), tag_label(F.col("g")), metric_label(F.col("m"))).first()
     assert tuple(row) == ("Organization Unit", "NOChecked", "Null_Rate P95X")
     assert star.calendar_bounds("2025-01-24")[0].isoformat() == "2020-01-01"
+
+
+STAR_CASES = [
+    "fact_entities",
+    "bridge_entities_tags",
+    "dim_tag",
+    "dim_property",
+    "dim_metric_extended",
+    "entities_with_tags",
+    "entity_calendar_roles",
+    "dates_outside_calendar",
+    "entities_by_discovery_month",
+    "orphan_dimension_members",
+    "labeled_metric_history",
+]
+
+
+@pytest.mark.parametrize("name", STAR_CASES)
+def test_star_queries_match_sql(spark, duck, tables_dir, scratch_dir, name):
+    job = getattr(warehouse, name)
+    takes_dir = "warehouse_dir" in job.__code__.co_varnames
+    got = job(spark, tables_dir, warehouse_dir=scratch_dir) if takes_dir else job(spark, tables_dir)
+    assert_same_rows(got, duck.execute(getattr(warehouse, f"{name.upper()}_SQL")).fetchall())
