@@ -7,11 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entitywatch.jobs.warehouse import fact_data_quality
+from entitywatch.jobs.warehouse import FACT_DATA_QUALITY_SQL, fact_data_quality
 from entitywatch.operators import series
 
-# Oracle: history dates a series skips between its first and last date.
-METRIC_SERIES_GAPS_SQL = """
+# Oracle template over any metric history: dates a series skips between its first and last date.
+SERIES_GAPS_TEMPLATE = """
 with h as ({history}),
 d as (select distinct Date_Key from h),
 s as (select EntityType_Key, Property_Key, Tag_Key, Metric_Key, min(Date_Key) f, max(Date_Key) l from h group by all)
@@ -24,8 +24,8 @@ where not exists (select 1 from h where h.Date_Key = d.Date_Key
                   and h.Metric_Key is not distinct from s.Metric_Key)
 """
 
-# Oracle: values more than three population standard deviations from the series' earlier values.
-METRIC_ZSCORE_ALERTS_SQL = """
+# Oracle template: values more than three population standard deviations from earlier values.
+ZSCORE_ALERTS_TEMPLATE = """
 with h as ({history}),
 w as (select *, count(Value) over p as n, avg(Value) over p as mean, stddev_pop(Value) over p as sd from h
       window p as (partition by EntityType_Key, Property_Key, Tag_Key, Metric_Key order by Date_Key, Key
@@ -34,6 +34,10 @@ select Key, Date_Key, EntityType_Key, Property_Key, Tag_Key, Metric_Key, Value,
 from w where n >= 5 and sd > 0 and abs(Value - mean) > 3 * sd
 """
 
+# Oracles over the upserted history.
+METRIC_SERIES_GAPS_SQL = SERIES_GAPS_TEMPLATE.format(history=FACT_DATA_QUALITY_SQL)
+METRIC_ZSCORE_ALERTS_SQL = ZSCORE_ALERTS_TEMPLATE.format(history=FACT_DATA_QUALITY_SQL)
+
 
 def metric_series_gaps(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Metric series of the upserted history that skip dates on which other series have values."""

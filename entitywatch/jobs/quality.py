@@ -71,6 +71,20 @@ select substr(sha256(Date_Key || '|' || coalesce(entityType, '') || '|' || prop
 from x
 """
 
+# Oracle: uniqueness of each property within each type (NULL a type of its own).
+PROPERTY_UNIQUENESS_BY_TYPE_SQL = f"""
+with d as (select snapshot_id, strftime(min(snapshot_date), '%Y-%m-%d') as Date_Key
+           from snapshot_markers group by snapshot_id),
+v as (unpivot (select snapshot_id, entityType, {_UNPIVOT} from entity_snapshots)
+      on {_UNPIVOT} into name prop value val),
+r as (select snapshot_id, entityType, case when prop = 'id' then 'Key' else prop end as prop,
+             count(distinct val)::double / count(val) as ratio
+      from v where val is not null group by all)
+select substr(sha256(Date_Key || '|' || coalesce(entityType, '') || '|' || prop || '||properties.uniqueness_by_type'), 1, 16),
+       Date_Key, entityType, prop, null::varchar, 'properties.uniqueness_by_type', ratio
+from r join d using (snapshot_id)
+"""
+
 # Oracle: exact distinct and non-null counts per snapshot and property.
 PROPERTY_CARDINALITY_SQL = f"""
 with v as (unpivot (select snapshot_id, {_UNPIVOT} from entity_snapshots)

@@ -42,6 +42,16 @@ s as (select distinct on (Key) * from quality_history where Key not in (select K
 select * from n union all select * from s
 """
 
+# Oracle: snapshot 11's metric rows upserted into the stored history.
+APPLY_SNAPSHOT_SQL = f"""
+with n as (select * from ({SNAPSHOT_QUALITY_METRICS_SQL}) where Date_Key =
+           (select strftime(min(snapshot_date), '%Y-%m-%d') from snapshot_markers where snapshot_id = 11)),
+s as (select distinct on (Key) * from quality_history where Key not in (select Key from n)
+      order by Key, Date_Key desc nulls last, EntityType_Key desc nulls last, Property_Key desc nulls last,
+               Tag_Key desc nulls last, Metric_Key desc nulls last, Value desc nulls last)
+select * from n union all select * from s
+"""
+
 # Oracle: metric keys of the upserted history with their title-cased labels.
 DIM_METRIC_SQL = f"""
 with h as ({FACT_DATA_QUALITY_SQL}), k as (select distinct Metric_Key as Key from h)

@@ -14,12 +14,32 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from entitywatch.jobs.pages import FETCH_SNAPSHOT_SQL, INGEST_ENTITY_PAGES_SQL
 from entitywatch.plans.storage import TableStore
 from entitywatch.plans.warehouse import APPLIED, FACT_QUALITY, Warehouse
 from entitywatch.session import run_dir
 from entitywatch.sources import pages, tables
 from entitywatch.sources.tables import SNAPSHOT_ID
 
+# Oracle: per snapshot, first landing, marker rows and whether a greater snapshot landed first.
+STREAM_SNAPSHOT_ARRIVALS_SQL = """
+with a as (select snapshot_id, min(snapshot_date) d, min(landed_at) f, count(*) n from snapshot_markers group by all)
+select snapshot_id, d, f::timestamp, n,
+       coalesce((select min(b.f) from a b where b.snapshot_id > a.snapshot_id) < a.f, false)
+from a
+"""
+
+# Oracle: entries of the distinct pages per extract and non-NULL type.
+STREAM_ENTITY_COUNTS_SQL = f"""
+select snapshot_id, entityType, count(*) from ({INGEST_ENTITY_PAGES_SQL})
+where entityType is not null group by all
+"""
+
+# Oracle: the flat snapshots of both extracts.
+STREAM_PAGE_LANDING_SQL = f"""
+({FETCH_SNAPSHOT_SQL}) union all ({FETCH_SNAPSHOT_SQL.replace("snapshot_id = 12", "snapshot_id = 13")})
+"""
+
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, schema: T.StructType, **options) -> DataFrame:
     """A file stream over table ``name``: its folder, or the one file of that name in ``tables_dir``."""

@@ -117,13 +117,13 @@ def history_view(spark, duck, tables_dir):
 
 def test_series_gaps_match_sql(spark, duck, tables_dir, history_view):
     got = monitoring.metric_series_gaps(spark, tables_dir, warehouse_dir=history_view + "/again")
-    sql = monitoring.METRIC_SERIES_GAPS_SQL.format(history="select * from upserted_history")
+    sql = monitoring.SERIES_GAPS_TEMPLATE.format(history="select * from upserted_history")
     assert_same_rows(got, duck.execute(sql).fetchall())
 
 
 def test_zscore_alerts_match_sql(spark, duck, tables_dir, history_view):
     got = monitoring.metric_zscore_alerts(spark, tables_dir, warehouse_dir=history_view + "/alerts")
-    sql = monitoring.METRIC_ZSCORE_ALERTS_SQL.format(history="select * from upserted_history")
+    sql = monitoring.ZSCORE_ALERTS_TEMPLATE.format(history="select * from upserted_history")
     want = duck.execute(sql).fetchall()
     assert want
     assert_same_rows(got, want)

@@ -17,6 +17,7 @@ CASES = [
     ("clean_snapshot_series", quality.CLEAN_SNAPSHOT_SERIES_SQL),
     ("date_order_repairs", quality.DATE_ORDER_REPAIRS_SQL),
     ("property_completeness", quality.PROPERTY_COMPLETENESS_SQL),
+    ("property_uniqueness_by_type", quality.PROPERTY_UNIQUENESS_BY_TYPE_SQL),
 ]
 
 
