@@ -43,12 +43,22 @@ def ingest_entity_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fetch_snapshot(
-    spark: SparkSession, tables_dir: str, snapshot_id: int = 12, landing_dir: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    snapshot_id: int = 12,
+    landing_dir: str | None = None,
+    order_by_id: bool = False,
 ) -> DataFrame:
-    """Flatten one extract's pages to an all-text snapshot, land it under its number and read it back."""
+    """Flatten one extract's pages to an all-text snapshot, land it under its number and read it back.
+
+    ``order_by_id`` writes the rows sorted by id (a range-partitioned sort),
+    as the search returns them.
+    """
     landing = landing_dir or run_dir(spark, "landing")
     entries = pages.page_entries(tables.read_search_pages(spark, tables_dir).where(F.col(SNAPSHOT_ID) == snapshot_id))
     flat = pages.flatten_entries(entries)
+    if order_by_id:
+        flat = flat.orderBy("id")
     pages.land_snapshot(spark, flat, landing, snapshot_id)
     landed = pages.read_landed(spark, landing).where(F.col(SNAPSHOT_ID) == snapshot_id)
     return landed.select(*flat.columns)
