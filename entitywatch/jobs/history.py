@@ -277,3 +277,23 @@ def tag_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of tags carried together by the same entity, per snapshot."""
     pairs = rollups.tag_pairs(changes.tag_sets(raw_entities(spark, tables_dir)))
     return _dated(pairs, spark, tables_dir).select("Date_Key", "tag_a", "tag_b", "entities")
+
+
+# Oracle: per snapshot and attribute, entities whose value changed since the previous snapshot.
+PROPERTY_CHANGE_SUMMARY_SQL = f"""
+with x as ({PROPERTY_VALUE_CHANGES_SQL})
+select snapshot_id, attribute, count(*) as changed,
+       count(*) filter (where old_value is null) as filled,
+       count(*) filter (where new_value is null) as cleared
+from x group by all
+"""
+
+
+def property_change_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per snapshot and attribute: entities whose value changed, was filled in or was cleared."""
+    changed = property_value_changes(spark, tables_dir)
+    return changed.groupBy(SNAPSHOT_ID, "attribute").agg(
+        F.count(F.lit(1)).cast("bigint").alias("changed"),
+        F.count(F.when(F.col("old_value").isNull(), 1)).cast("bigint").alias("filled"),
+        F.count(F.when(F.col("new_value").isNull(), 1)).cast("bigint").alias("cleared"),
+    )

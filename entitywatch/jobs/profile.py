@@ -181,3 +181,20 @@ def duplicate_entity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame
     """Current entities grouped into clusters linked directly or through chains of shared codes."""
     shared_dir(spark)
     return origins.duplicate_clusters(_latest_raw(spark, tables_dir))
+
+
+# Oracle: ids and codes per snapshot, entity type and origin.
+ORIGINS_BY_TYPE_SQL = """
+with c as (select distinct snapshot_id, id, entityType, code,
+             case when regexp_matches(code, '^[^#]*#[^:]*:') then regexp_extract(code, '^[^#]*#([^:]*):', 1) end as origin
+      from (select snapshot_id, id, entityType,
+                   unnest(string_split(replace(trim(coalesce(codes, '[]'), '[]'), '''', ''), ', ')) as code
+            from entity_snapshots) where code <> '')
+select snapshot_id, entityType, origin, count(distinct id), count(distinct code)
+from c where origin is not null group by all
+"""
+
+
+def origins_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which source systems feed which entity types: distinct ids and codes per snapshot, type and origin."""
+    return origins.origins_by_type(raw_entities(spark, tables_dir))

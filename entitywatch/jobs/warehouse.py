@@ -405,3 +405,22 @@ def custom_metric(spark: SparkSession, tables_dir: str, warehouse_dir: str | Non
     wh.store.merge_dimension(DIM_METRIC, star.metric_rows(history), METRIC_DIM_SCHEMA)
     return wh.table(DIM_METRIC)
 
+
+
+# Oracle: merged dimension keys that carry more than one label.
+DIMENSION_LABEL_CONFLICTS_SQL = f"""
+with {_CLEAN}, {_TAG_DIM},
+ty as (select Key, EntityType from type_dim union select distinct entityType, trim(replace(entityType, '/', ' ')) from c),
+d as (select 'EntityType' as dimension, Key, EntityType as label from ty union all
+      select 'Tag', Key, Tag from td)
+select dimension, Key, count(*) as labels, list_sort(list(label)) from d group by all having count(*) > 1
+"""
+
+
+def dimension_label_conflicts(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Type and tag keys that the merged dimensions store with more than one label."""
+    types = dim_entity_type(spark, tables_dir, warehouse_dir and f"{warehouse_dir}/types")
+    tags = dim_tag(spark, tables_dir, warehouse_dir and f"{warehouse_dir}/tags")
+    return star.label_conflicts(
+        {"EntityType": types.withColumnRenamed("EntityType", "label"), "Tag": tags.withColumnRenamed("Tag", "label")}
+    )

@@ -122,3 +122,12 @@ def duplicate_clusters(raw_of_snapshot: DataFrame) -> DataFrame:
     return components.join(sizes, "component").select(
         F.col("node").alias("id"), F.col("component").alias("cluster_id"), "cluster_size"
     )
+
+
+def origins_by_type(raw: DataFrame) -> DataFrame:
+    """Distinct ids and codes per (snapshot, entity type, origin); NULL type is a group of its own."""
+    codes = code_items(raw, SNAPSHOT_ID, "id", "entityType").where(F.col("origin").isNotNull())
+    return codes.groupBy(SNAPSHOT_ID, "entityType", "origin").agg(
+        F.count_distinct("id").cast("bigint").alias("entities"),
+        F.count_distinct("code").cast("bigint").alias("codes"),
+    )

@@ -177,3 +177,19 @@ def calendar_roles(fact: DataFrame, date_dim: DataFrame) -> DataFrame:
         "modified_month",
         "modified_year",
     )
+
+
+def label_conflicts(dimensions: dict[str, DataFrame]) -> DataFrame:
+    """``dimension, Key, labels, label_list`` for keys with more than one distinct label.
+
+    Each dimension is small (one row per key and label); the labels of one
+    key are gathered into a sorted list.
+    """
+    rows = None
+    for name, dim in dimensions.items():
+        part = dim.select(F.lit(name).alias("dimension"), "Key", "label")
+        rows = part if rows is None else rows.unionByName(part)
+    grouped = rows.groupBy("dimension", "Key").agg(
+        F.count(F.lit(1)).cast("bigint").alias("labels"), F.array_sort(F.collect_list("label")).alias("label_list")
+    )
+    return grouped.where(F.col("labels") > 1)

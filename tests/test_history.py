@@ -19,6 +19,7 @@ CASES = [
     ("latest_entity_versions", history.LATEST_ENTITY_VERSIONS_SQL),
     ("property_value_changes", history.PROPERTY_VALUE_CHANGES_SQL),
     ("uniqueness_changes", history.UNIQUENESS_CHANGES_SQL),
+    ("property_change_summary", history.PROPERTY_CHANGE_SUMMARY_SQL),
 ]
 
 

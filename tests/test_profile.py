@@ -20,6 +20,7 @@ CASES = [
     ("origin_counts", profile.ORIGIN_COUNTS_SQL),
     ("multi_origin_entities", profile.MULTI_ORIGIN_ENTITIES_SQL),
     ("shared_codes", profile.SHARED_CODES_SQL),
+    ("origins_by_type", profile.ORIGINS_BY_TYPE_SQL),
 ]
 
 

@@ -143,6 +143,7 @@ STAR_CASES = [
     "entities_by_discovery_month",
     "orphan_dimension_members",
     "labeled_metric_history",
+    "dimension_label_conflicts",
 ]
 
 
