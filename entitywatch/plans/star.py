@@ -183,13 +183,24 @@ def label_conflicts(dimensions: dict[str, DataFrame]) -> DataFrame:
     """``dimension, Key, labels, label_list`` for keys with more than one distinct label.
 
     Each dimension is small (one row per key and label); the labels of one
-    key are gathered into a sorted list.
+    key are gathered into a sorted list, a NULL label last.
     """
     rows = None
     for name, dim in dimensions.items():
         part = dim.select(F.lit(name).alias("dimension"), "Key", "label")
         rows = part if rows is None else rows.unionByName(part)
+    def nulls_last(a, b):
+        return (
+            F.when(a.isNull() & b.isNull(), 0)
+            .when(a.isNull(), 1)
+            .when(b.isNull(), -1)
+            .when(a < b, -1)
+            .when(a > b, 1)
+            .otherwise(0)
+        )
+
+    labels = F.transform(F.collect_list(F.struct("label")), lambda x: x["label"])
     grouped = rows.groupBy("dimension", "Key").agg(
-        F.count(F.lit(1)).cast("bigint").alias("labels"), F.array_sort(F.collect_list("label")).alias("label_list")
+        F.count(F.lit(1)).cast("bigint").alias("labels"), F.array_sort(labels, nulls_last).alias("label_list")
     )
     return grouped.where(F.col("labels") > 1)
