@@ -18,6 +18,7 @@ one (``apply_snapshot``, ``replay``) gives the same tables.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -137,10 +138,27 @@ class Warehouse:
         else:
             self.store.merge_dimension(DIM_METRIC, rows, METRIC_DIM_SCHEMA)
 
+    def _merge_calendar(self) -> None:
+        """Merge the calendar for ``as_of`` unless the stored one already holds every one of its days.
+
+        A stored calendar whose rows are distinct days covering the span
+        already contains the merge's result, so the rewrite is skipped.
+        """
+        first, last = star.calendar_bounds(self.as_of)
+        stored = self.store.read(DIM_DATE, star.DATE_DIM_SCHEMA)
+        if stored is not None:
+            low, high, rows, days = stored.agg(
+                F.min("Key"), F.max("Key"), F.count(F.lit(1)), F.count_distinct("Key")
+            ).first()
+            span = (dt.date.fromisoformat(high) - dt.date.fromisoformat(low)).days + 1 if low else 0
+            if low and low <= first.isoformat() and high >= last.isoformat() and rows == days == span:
+                return
+        self.store.merge_dimension(DIM_DATE, star.dim_date(self.spark, self.as_of), star.DATE_DIM_SCHEMA)
+
     def _log_applied(self, snapshot_ids: DataFrame) -> None:
         self.store.merge_dimension(APPLIED, snapshot_ids, APPLIED_SCHEMA)
 
-    # -- pipelines -------------------------------------------------------
+    # -- whole-warehouse jobs ---------------------------------------------
 
     def rebuild(self, raw: DataFrame, markers: DataFrame, export: bool = True) -> DataFrame:
         """Build the seven tables from scratch from every snapshot; returns the metric history.
@@ -186,7 +204,7 @@ class Warehouse:
         if has_rows:
             self.store.merge_dimension(DIM_ENTITY_TYPE, star.entity_type_rows(entities), TYPE_DIM_SCHEMA)
             self.store.merge_dimension(DIM_TAG, star.tag_rows(entities), TAG_DIM_SCHEMA)
-        self.store.merge_dimension(DIM_DATE, star.dim_date(self.spark, self.as_of), star.DATE_DIM_SCHEMA)
+        self._merge_calendar()
         dates = snapshot_dates(markers.where(F.col(SNAPSHOT_ID) == F.lit(snapshot_id)))
         self.store.upsert(FACT_QUALITY, self._metric_rows(entities, dates), QUALITY_SCHEMA)
         self._refresh_metric_dim()

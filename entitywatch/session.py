@@ -29,21 +29,34 @@ def run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/entitywatch/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def build_session(app_name: str = "entitywatch", master: str | None = None) -> SparkSession:
+def build_session(
+    app_name: str = "entitywatch",
+    master: str | None = None,
+    shuffle_partitions: int = 2000,
+    checkpoint_dir: str | None = None,
+) -> SparkSession:
     """A session with the settings the jobs are written for.
 
-    Adaptive execution re-plans joins and coalesces shuffle partitions at run
-    time; the session time zone is pinned so results do not depend on where
-    the job runs.
+    Adaptive execution re-plans joins (a small side becomes a broadcast once
+    measured), splits skewed join partitions and coalesces shuffle partitions
+    to about 256 MB at run time, so ``shuffle_partitions`` is an upper bound
+    sized for the largest shuffle (the exact distinct counts over every
+    property value). The session time zone is pinned so results do not
+    depend on where the job runs.
     """
     builder = (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(256 << 20))
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        .config("spark.sql.files.maxPartitionBytes", str(256 << 20))
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
     )
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
