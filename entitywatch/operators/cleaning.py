@@ -54,7 +54,8 @@ def prepare_entities(
     """
     df = raw.withColumnRenamed("id", "Key")
     df = df.withColumns({c: clean_date(F.col(c), on_invalid_date) for c in DATE_COLUMNS if c in df.columns})
-    df = repair_date_order(df)
+    if {"createdDate", "modifiedDate"} <= set(df.columns):
+        df = repair_date_order(df)
     df = df.withColumns({c: _as_items(df, c) for c in LIST_COLUMNS if c in df.columns})
     for transform in transforms:
         df = df.transform(transform)
