@@ -297,3 +297,20 @@ def property_change_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.when(F.col("old_value").isNull(), 1)).cast("bigint").alias("filled"),
         F.count(F.when(F.col("new_value").isNull(), 1)).cast("bigint").alias("cleared"),
     )
+
+
+# Oracle: tag occurrence changes ('' included) between consecutive non-empty snapshots.
+TAG_COUNT_CHANGES_SQL = f"""
+with d as (select snapshot_id, strftime(min(snapshot_date), '%Y-%m-%d') as Date_Key
+           from snapshot_markers group by snapshot_id),
+{_SEQ},
+t as (select snapshot_id, unnest(string_split(replace(trim(coalesce(tags, '[]'), '[]'), '''', ''), ', ')) as tag
+      from entity_snapshots),
+c as (select snapshot_id, tag, count(*) as n from t group by all),
+cur as (select s.snapshot_id, c.tag, c.n from s join c using (snapshot_id)),
+pre as (select s.snapshot_id, c.tag, c.n from s join c on c.snapshot_id = s.prev),
+j as (select coalesce(cur.snapshot_id, pre.snapshot_id) as snapshot_id, coalesce(cur.tag, pre.tag) as tag,
+             coalesce(pre.n, 0) as previous, coalesce(cur.n, 0) as current
+      from cur full join pre on cur.snapshot_id = pre.snapshot_id and cur.tag = pre.tag)
+select d.Date_Key, tag, previous, current, current - previous from j join d using (snapshot_id)
+"""

@@ -148,3 +148,49 @@ def test_match_pairs_are_linked_and_scored(spark, tables_dir):
     assert all(r.id_a < r.id_b and 0 <= r.score <= 1 and r.matched_on for r in rows)
     assert pairs.select("id_a", "id_b").distinct().count() == len(rows)
     assert any(r.email_match for r in rows if "email" in r.matched_on)
+
+
+def test_match_candidates_against_python_blocks(spark, tables_dir):
+    import re
+    import unicodedata
+
+    raw = pd.read_parquet(f"{tables_dir}/entity_snapshots.parquet")
+    latest = raw[raw.snapshot_id == raw.snapshot_id.max()]
+    blocks: dict[tuple, set] = {}
+    for r in latest.itertuples():
+        email = r.user_email.strip().lower() if isinstance(r.user_email, str) and r.user_email.strip() else None
+        name = re.sub(r"\s+", " ", unicodedata.normalize("NFC", r.name).casefold()).strip() if isinstance(r.name, str) else ""
+        phone = re.sub(r"\D", "", r.user_phoneNumber) if isinstance(r.user_phoneNumber, str) else ""
+        keys = [("email", email), ("name", "|".join(x for x in [r.entityType, name] if x is not None)),
+                ("phone", phone if len(phone) >= 7 else None)]
+        for kind, block in keys:
+            if block:
+                blocks.setdefault((kind, block), set()).add(r.id)
+    want = {}
+    for (kind, _), ids in blocks.items():
+        anchor = min(ids)
+        for other in ids - {anchor}:
+            want.setdefault((min(anchor, other), max(anchor, other)), set()).add(kind)
+    got = {(r.id_a, r.id_b): set(r.matched_on) for r in models.entity_match_scoring(spark, tables_dir).collect()}
+    assert got == want
+
+
+def test_custom_metric_rows_join_history_and_dimension(spark, tables_dir, scratch_dir):
+    dim = {r.Key: r.Metric for r in warehouse.custom_metric(spark, tables_dir, warehouse_dir=scratch_dir).collect()}
+    assert dim["properties.completeness"] == "Properties Completeness"
+    history = spark.read.parquet(f"{scratch_dir}/Fact_DataQuality")
+    shares = history.where("Metric_Key = 'properties.completeness'")
+    assert shares.count() > 0
+    assert shares.where("Value < 0 or Value > 1").count() == 0
+
+
+def test_custom_transform_cleans_before_facts_and_metrics(spark, tables_dir, scratch_dir):
+    fact = warehouse.custom_transform(spark, tables_dir, warehouse_dir=scratch_dir)
+    assert fact.where(F.col("name").rlike(r"\s\s|^\s|\s$")).count() == 0
+    assert fact.where(F.col("user_email") != F.lower(F.trim("user_email"))).count() == 0
+    raw = tables.read_entity_snapshots(spark, tables_dir)
+    assert raw.where(F.col("name").rlike(r"\s\s|^\s|\s$")).count() > 0
+    emails = spark.read.parquet(f"{scratch_dir}/Fact_DataQuality").where(
+        "Metric_Key = 'properties.uniqueness' and Property_Key = 'user_email' and Date_Key = '2025-01-20'"
+    ).select("Value").distinct().collect()
+    assert len(emails) == 1

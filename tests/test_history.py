@@ -20,6 +20,7 @@ CASES = [
     ("property_value_changes", history.PROPERTY_VALUE_CHANGES_SQL),
     ("uniqueness_changes", history.UNIQUENESS_CHANGES_SQL),
     ("property_change_summary", history.PROPERTY_CHANGE_SUMMARY_SQL),
+    ("tag_count_changes", history.TAG_COUNT_CHANGES_SQL),
 ]
 
 

@@ -97,3 +97,26 @@ def test_top_values_keep_five_and_break_ties_by_value(spark):
     df = spark.createDataFrame([(1, "p", v) for v in values], "snapshot_id bigint, property string, value string")
     got = [(r["rank"], r.value, r["count"]) for r in profiles.top_values(df, 5).orderBy("rank").collect()]
     assert got == [(1, "a", 3), (2, "b", 3), (3, "c", 2), (4, "d", 1), (5, "e", 1)]
+
+
+def _fold(name):
+    import re
+    import unicodedata
+
+    return re.sub(r"\s+", " ", unicodedata.normalize("NFC", name).casefold()).strip()
+
+
+def test_duplicate_names_against_python(spark, tables_dir):
+    raw = pd.read_parquet(f"{tables_dir}/entity_snapshots.parquet")
+    latest = raw[(raw.snapshot_id == raw.snapshot_id.max()) & raw["name"].notna()].copy()
+    latest["norm"] = latest["name"].map(_fold)
+    latest["etype"] = latest["entityType"].fillna("<no type>")
+    grouped = latest.groupby(["etype", "norm"]).agg(ids=("id", "nunique"), variants=("name", "nunique")).reset_index()
+    want = {
+        (None if r.etype == "<no type>" else r.etype, r.norm): (r.ids, r.variants)
+        for r in grouped.itertuples()
+        if r.ids >= 2
+    }
+    got = {(r.entityType, r.normalized_name): (r.ids, r.variants) for r in profile.duplicate_names(spark, tables_dir).collect()}
+    assert got == want
+    assert any(v > 1 for _, v in want.values())
