@@ -48,8 +48,12 @@ def property_names(entries: DataFrame) -> list[str]:
 
 
 def check_name_collisions(names: Sequence[str]) -> None:
-    """Fail when two property names give the same column name ignoring case."""
-    seen: dict[str, str] = {}
+    """Fail when two property names, or a property and a fixed column, give one column name ignoring case.
+
+    Spark resolves column names ignoring case, and ``id`` becomes ``Key``
+    when cleaned, so ``key`` and ``Name`` are rejected as well.
+    """
+    seen: dict[str, str] = {c.lower(): c for c in [SNAPSHOT_ID, "Key", *ENTITY_HEAD_COLUMNS]}
     for name in names:
         folded = column_name(name).lower()
         if folded in seen and seen[folded] != name:

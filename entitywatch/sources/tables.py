@@ -9,6 +9,7 @@ their own schema, because the property columns are open-ended.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # The eight fixed columns at the head of every raw snapshot, in order.
@@ -158,3 +159,23 @@ def property_columns(raw: DataFrame) -> list[str]:
 def attribute_columns(raw: DataFrame) -> list[str]:
     """``name`` and the property columns: the free-text attributes profiled by value."""
     return ["name"] + property_columns(raw)
+
+
+def read_snapshot_series(spark: SparkSession, root: str, number_pattern: str = r"(\d+)\.parquet$") -> DataFrame:
+    """Every landed snapshot under ``root`` with its ``snapshot_id``, schemas merged.
+
+    Either partition folders ``snapshot_id=N/`` (partition discovery) or flat
+    numbered files such as ``7.parquet``, whose number is read from the file
+    name. Files that are not Parquet are skipped and do not count as
+    snapshots. A property absent from an older snapshot reads as NULL there.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in fs.listStatus(path)]
+    reader = spark.read.option("mergeSchema", True)
+    if any(n.startswith(f"{SNAPSHOT_ID}=") for n in names):
+        return reader.parquet(root)
+    flat = reader.option("pathGlobFilter", "*.parquet").parquet(root)
+    number = F.regexp_extract(F.col("_metadata.file_name"), number_pattern, 1).cast("bigint")
+    return flat.select(number.alias(SNAPSHOT_ID), *[F.col(f"`{c}`") for c in flat.columns])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from compare import assert_same_rows
 from pyspark.sql import functions as F
@@ -62,3 +64,28 @@ def test_page_entry_checks_land_only_valid_entries(spark, tables_dir, scratch_di
     landed = pages.read_landed(spark, scratch_dir)
     entries = page_jobs.ingest_entity_pages(spark, tables_dir)
     assert landed.count() + spark.read.parquet(f"{scratch_dir}/quarantine").count() == entries.count()
+
+
+def test_property_names_may_not_shadow_fixed_columns():
+    for name in ["key", "Name", "TAGS", "snapshot.id"]:
+        with pytest.raises(ValueError):
+            pages.check_name_collisions([name])
+
+
+def test_snapshot_series_from_flat_numbered_files(spark, tables_dir, scratch_dir):
+    raw = tables.read_entity_snapshots(spark, tables_dir)
+    os.makedirs(f"{scratch_dir}/flat")
+    for snapshot_id in (2, 10):
+        part = raw.where(F.col("snapshot_id") == snapshot_id).drop("snapshot_id")
+        if snapshot_id == 2:
+            part = part.drop("person_email")
+        part.coalesce(1).write.parquet(f"{scratch_dir}/parts{snapshot_id}")
+        [name] = [f for f in os.listdir(f"{scratch_dir}/parts{snapshot_id}") if f.endswith(".parquet")]
+        os.link(f"{scratch_dir}/parts{snapshot_id}/{name}", f"{scratch_dir}/flat/{snapshot_id}.parquet")
+    with open(f"{scratch_dir}/flat/notes.txt", "w") as handle:
+        handle.write("made-up file that is not a snapshot\n")
+    series = tables.read_snapshot_series(spark, f"{scratch_dir}/flat")
+    counts = {r[0]: r[1] for r in series.groupBy("snapshot_id").count().collect()}
+    assert counts == {2: raw.where("snapshot_id = 2").count(), 10: raw.where("snapshot_id = 10").count()}
+    assert series.where("snapshot_id = 2 and person_email is not null").count() == 0
+    assert series.where("snapshot_id = 10 and person_email is not null").count() > 0
