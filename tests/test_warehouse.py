@@ -153,3 +153,16 @@ def test_star_queries_match_sql(spark, duck, tables_dir, scratch_dir, name):
     takes_dir = "warehouse_dir" in job.__code__.co_varnames
     got = job(spark, tables_dir, warehouse_dir=scratch_dir) if takes_dir else job(spark, tables_dir)
     assert_same_rows(got, duck.execute(getattr(warehouse, f"{name.upper()}_SQL")).fetchall())
+
+
+def test_upsert_twice_gives_the_same_table(spark, tables_dir, scratch_dir):
+    store = TableStore(spark, scratch_dir)
+    stored = tables.read_quality_history(spark, tables_dir)
+    store.replace("h", stored)
+    new_rows = quality.snapshot_quality_metrics(spark, tables_dir)
+    store.upsert("h", new_rows, tables.QUALITY_SCHEMA)
+    once = normalized(store.read("h", tables.QUALITY_SCHEMA).collect())
+    store.upsert("h", new_rows, tables.QUALITY_SCHEMA)
+    assert normalized(store.read("h", tables.QUALITY_SCHEMA).collect()) == once
+    keys = [row[0] for row in once]
+    assert len(keys) == len(set(keys))
