@@ -166,3 +166,15 @@ def test_upsert_twice_gives_the_same_table(spark, tables_dir, scratch_dir):
     assert normalized(store.read("h", tables.QUALITY_SCHEMA).collect()) == once
     keys = [row[0] for row in once]
     assert len(keys) == len(set(keys))
+
+
+def test_merge_collapses_stored_repeats_and_skips_no_op(spark, scratch_dir):
+    store = TableStore(spark, scratch_dir)
+    # Made-up dimension rows: one key stored twice, one NULL key.
+    stored = spark.createDataFrame([("/A", "A"), ("/A", "A"), (None, None)], tables.TYPE_DIM_SCHEMA)
+    store.replace("d", stored)
+    store.merge_dimension("d", spark.createDataFrame([(None, None)], tables.TYPE_DIM_SCHEMA), tables.TYPE_DIM_SCHEMA)
+    assert sorted(map(tuple, store.read("d").collect()), key=str) == [("/A", "A"), (None, None)]
+    before = os.listdir(store.path("d"))
+    store.merge_dimension("d", spark.createDataFrame([("/A", "A")], tables.TYPE_DIM_SCHEMA), tables.TYPE_DIM_SCHEMA)
+    assert os.listdir(store.path("d")) == before
