@@ -20,14 +20,20 @@ def title_case(text: Column) -> Column:
     """Title case as Python's ``str.title``: each run of letters starts upper case, the rest lower.
 
     Digits, '_' and other non-letters end a run, so ``null_rate p95x`` gives
-    ``Null_Rate P95X``.
+    ``Null_Rate P95X``. A first letter whose upper case is several letters
+    keeps only the first of them upper case (``ß`` gives ``Ss``).
     """
     runs = F.regexp_extract_all(text, F.lit(r"(\p{L}+|\P{L}+)"), 1)
+
+    def first_upper(run):
+        upper = F.upper(F.substring(run, 1, 1))
+        return F.concat(F.substring(upper, 1, 1), F.lower(F.substring(upper, 2, 1 << 30)))
+
     cased = F.transform(
         runs,
         lambda run: F.when(
             run.rlike(r"^\p{L}"),
-            F.concat(F.upper(F.substring(run, 1, 1)), F.lower(F.substring(run, 2, 1 << 30))),
+            F.concat(first_upper(run), F.lower(F.substring(run, 2, 1 << 30))),
         ).otherwise(run),
     )
     return F.array_join(cased, "")

@@ -135,3 +135,15 @@ def read_landed(spark: SparkSession, landing_root: str) -> DataFrame:
 
 def read_landed_markers(spark: SparkSession, landing_root: str) -> DataFrame:
     return spark.read.schema(MARKER_SCHEMA).parquet(f"{landing_root.rstrip('/')}/markers")
+
+
+def read_json_pages(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+    """Landed search responses stored as JSON (one page per line, or one document per file).
+
+    Read with the declared page schema, so a field the server adds or drops
+    cannot change the column types; the result has the same columns as the
+    Parquet ``search_pages`` table.
+    """
+    from entitywatch.sources.tables import PAGE_SCHEMA
+
+    return spark.read.schema(PAGE_SCHEMA).option("multiLine", multiline).json(path)

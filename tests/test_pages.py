@@ -89,3 +89,13 @@ def test_snapshot_series_from_flat_numbered_files(spark, tables_dir, scratch_dir
     assert counts == {2: raw.where("snapshot_id = 2").count(), 10: raw.where("snapshot_id = 10").count()}
     assert series.where("snapshot_id = 2 and person_email is not null").count() == 0
     assert series.where("snapshot_id = 10 and person_email is not null").count() > 0
+
+
+def test_json_pages_read_like_parquet_pages(spark, tables_dir, scratch_dir):
+    parquet_pages = tables.read_search_pages(spark, tables_dir)
+    parquet_pages.write.json(f"{scratch_dir}/json_pages")
+    json_pages = pages.read_json_pages(spark, f"{scratch_dir}/json_pages")
+    assert json_pages.schema == parquet_pages.schema
+    left = pages.page_entries(json_pages).withColumn("properties", F.to_json("properties"))
+    right = pages.page_entries(parquet_pages).withColumn("properties", F.to_json("properties"))
+    assert left.exceptAll(right).count() == 0 and right.exceptAll(left).count() == 0
