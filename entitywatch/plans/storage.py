@@ -3,9 +3,11 @@
 Each table is a Parquet folder under the warehouse root. A table is never
 rewritten in place: the new version is written to a staging folder first and
 swapped in by rename only after the write succeeded, so a failed job leaves
-the previous version readable. The replaced version is moved aside under
-``_replaced/`` rather than deleted; retention of those copies is left to the
-operator. One writer per warehouse is assumed. Renames are atomic on HDFS
+the previous version readable. A replaced version that this store wrote
+itself earlier in the same run is deleted after the swap; any other replaced
+version (from an earlier run, or written by another tool) is moved aside
+under ``_replaced/`` and kept, its retention left to the operator. One writer
+per warehouse is assumed. Renames are atomic on HDFS
 and local file systems, not on object stores.
 """
 
@@ -28,6 +30,7 @@ class TableStore:
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._written: set[str] = set()
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -76,6 +79,9 @@ class TableStore:
             if aside is not None:
                 self._fs.rename(aside, target)
             raise OSError(f"could not swap in the new version of {name}")
+        if aside is not None and name in self._written:
+            self._fs.delete(aside, True)
+        self._written.add(name)
 
     def merge_dimension(self, name: str, new_rows: DataFrame, schema: T.StructType) -> None:
         """UNION DISTINCT of stored and new rows on all columns; creates the table if absent.

@@ -178,3 +178,15 @@ def test_merge_collapses_stored_repeats_and_skips_no_op(spark, scratch_dir):
     before = os.listdir(store.path("d"))
     store.merge_dimension("d", spark.createDataFrame([("/A", "A")], tables.TYPE_DIM_SCHEMA), tables.TYPE_DIM_SCHEMA)
     assert os.listdir(store.path("d")) == before
+
+
+def test_only_versions_written_in_this_run_are_dropped(spark, scratch_dir):
+    earlier = TableStore(spark, scratch_dir)
+    earlier.replace("t", spark.range(1))
+    store = TableStore(spark, scratch_dir)
+    for n in range(2, 5):
+        store.replace("t", spark.range(n))
+    assert store.read("t").count() == 4
+    kept = os.listdir(os.path.join(scratch_dir, "_replaced"))
+    assert len(kept) == 1
+    assert spark.read.parquet(os.path.join(scratch_dir, "_replaced", kept[0])).count() == 1
