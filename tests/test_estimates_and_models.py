@@ -194,3 +194,25 @@ def test_custom_transform_cleans_before_facts_and_metrics(spark, tables_dir, scr
         "Metric_Key = 'properties.uniqueness' and Property_Key = 'user_email' and Date_Key = '2025-01-20'"
     ).select("Value").distinct().collect()
     assert len(emails) == 1
+
+
+def test_forecast_interval_covers_a_held_out_date(spark, tables_dir, history_view):
+    from entitywatch.operators import series
+
+    history = spark.read.parquet(f"{history_view}/Fact_DataQuality")
+    last = history.agg(F.max("Date_Key")).first()[0]
+    forecast = series.with_series(series.linear_forecast(history.where(F.col("Date_Key") < last), last))
+    actual = series.with_series(history.where(F.col("Date_Key") == last)).select("series", F.col("Value").alias("actual"))
+    joined = forecast.where("points >= 5").join(actual, "series")
+    covered = (F.col("actual") >= F.col("lower")) & (F.col("actual") <= F.col("upper"))
+    n, share = joined.agg(F.count(F.lit(1)), F.avg(covered.cast("double"))).first()
+    assert n >= 50
+    assert share >= 0.9
+
+
+def test_pairs_sharing_a_code_score_higher(spark, tables_dir):
+    scores = {
+        r.shares_code: r.mean
+        for r in models.entity_match_scoring(spark, tables_dir).groupBy("shares_code").agg(F.avg("score").alias("mean")).collect()
+    }
+    assert scores[True] > scores[False] + 0.2
