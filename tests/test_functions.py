@@ -19,6 +19,7 @@ def _one(spark, expr, value, schema="v string"):
     return spark.createDataFrame([(value,)], schema).select(expr(F.col("v")).alias("r")).first().r
 
 
+# Made-up date texts covering the forms entity dates arrive in.
 @pytest.mark.parametrize(
     "text,day",
     [
@@ -44,6 +45,7 @@ def test_junk_date_raises_or_gives_null(spark):
     assert _one(spark, lambda c: clean_date(c, on_invalid="null"), "n/a") is None
 
 
+# Made-up list texts, including a tag with a comma and a quote inside a name.
 @pytest.mark.parametrize(
     "text,items",
     [
@@ -60,18 +62,21 @@ def test_parse_list_text(spark, text, items):
 
 
 def test_format_list_text_round_trip(spark):
+    # Made-up arrays.
     df = spark.createDataFrame([(["a", "b"],), ([],), (None,)], "v array<string>")
     got = [r.r for r in df.select(format_list_text(F.col("v")).alias("r")).collect()]
     assert got == ["['a', 'b']", "[]", None]
 
 
 def test_code_origin(spark):
+    # Made-up codes.
     assert _one(spark, code_origin, "/Person#crm:00A1") == "crm"
     assert _one(spark, code_origin, "/Person#crm") is None
     assert _one(spark, code_origin, "nohash:1") is None
 
 
 def test_metric_key_matches_sha256_of_piped_text(spark):
+    # A made-up metric row.
     df = spark.createDataFrame([("2025-01-20", None, "user_email", "", "properties.uniqueness")],
                                "d string, t string, p string, g string, m string")
     got = df.select(metric_row_key(*[F.col(c) for c in "dtpgm"]).alias("k")).first().k

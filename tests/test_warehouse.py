@@ -100,6 +100,7 @@ def test_failed_write_leaves_previous_table(spark, scratch_dir):
 
 def test_merge_dimension_is_idempotent_and_keeps_two_labels(spark, scratch_dir):
     store = TableStore(spark, scratch_dir)
+    # Made-up dimension rows: one key with two labels.
     rows = spark.createDataFrame(
         [("/Organization/Unit", "Organization Unit"), ("/Organization/Unit", "Org Unit")], tables.TYPE_DIM_SCHEMA
     )
@@ -123,6 +124,7 @@ def test_export_csv_round_trip(spark, tables_dir, scratch_dir):
 
 
 def test_labels(spark):
+    # Made-up keys.
     df = spark.createDataFrame([("/Organization/Unit", "T:NOT:Checked", "null_rate.p95x")], "t string, g string, m string")
     from entitywatch.functions.labels import entity_type_label, metric_label, tag_label
 
