@@ -19,6 +19,7 @@ one (``apply_snapshot``, ``replay``) gives the same tables.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -174,22 +175,30 @@ class Warehouse:
         Current state (entity fact and bridge) is replaced only when the
         snapshot has rows and no greater snapshot was applied before, so a
         late snapshot updates history and dimensions only. Applying the same
-        snapshot twice gives the same warehouse.
+        snapshot twice gives the same warehouse. The tables do not depend on
+        each other, so their writes run as concurrent Spark jobs; the
+        snapshot is logged as applied only after all of them succeeded.
         """
         entities = prepare_entities(raw.where(F.col(SNAPSHOT_ID) == F.lit(snapshot_id)), self.transforms)
         has_rows = bool(entities.select(SNAPSHOT_ID).limit(1).count())
         newest = (
             self.table(APPLIED).where(F.col("has_rows")).agg(F.max(SNAPSHOT_ID)).first()[0]
         )
+        dates = snapshot_dates(markers.where(F.col(SNAPSHOT_ID) == F.lit(snapshot_id)))
+
+        def history() -> None:
+            self.store.upsert(FACT_QUALITY, self._metric_rows(entities, dates), QUALITY_SCHEMA)
+            self._refresh_metric_dim()
+
+        steps = [history, lambda: self.store.merge_dimension(
+            DIM_DATE, star.dim_date(self.spark, self.as_of), star.DATE_DIM_SCHEMA
+        )]
         if has_rows and (newest is None or snapshot_id >= newest):
-            self._replace_current(entities)
+            steps.append(lambda: self._replace_current(entities))
         if has_rows:
-            self.store.merge_dimension(DIM_ENTITY_TYPE, star.entity_type_rows(entities), TYPE_DIM_SCHEMA)
-            self.store.merge_dimension(DIM_TAG, star.tag_rows(entities), TAG_DIM_SCHEMA)
-        self.store.merge_dimension(DIM_DATE, star.dim_date(self.spark, self.as_of), star.DATE_DIM_SCHEMA)
-        dates = snapshot_dates(markers.where(F.col(SNAPSHOT_ID) == F.lit(snapshot_id)))
-        self.store.upsert(FACT_QUALITY, self._metric_rows(entities, dates), QUALITY_SCHEMA)
-        self._refresh_metric_dim()
+            steps.append(lambda: self.store.merge_dimension(DIM_ENTITY_TYPE, star.entity_type_rows(entities), TYPE_DIM_SCHEMA))
+            steps.append(lambda: self.store.merge_dimension(DIM_TAG, star.tag_rows(entities), TAG_DIM_SCHEMA))
+        run_concurrently(steps)
         self._log_applied(
             self.spark.createDataFrame([(int(snapshot_id), has_rows)], APPLIED_SCHEMA)
         )
@@ -230,6 +239,13 @@ class Warehouse:
         return self.store.path(f"csv/{name}")
 
 
+def run_concurrently(steps, workers: int = 4) -> None:
+    """Run independent table writes as concurrent Spark jobs; re-raise the first failure."""
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        for future in [pool.submit(step) for step in steps]:
+            future.result()
+
+
 def keyed_metric_rows(
     entities: DataFrame, dates: DataFrame, extra_metrics: Sequence[metrics.MetricFunction] = ()
 ) -> DataFrame:
