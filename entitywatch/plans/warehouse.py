@@ -146,21 +146,33 @@ class Warehouse:
     def rebuild(self, raw: DataFrame, markers: DataFrame, export: bool = True) -> DataFrame:
         """Build the seven tables from scratch from every snapshot; returns the metric history.
 
-        No stored state is read; only this warehouse's own tables are replaced.
+        No stored state is read; only this warehouse's own tables are replaced,
+        as concurrent Spark jobs; the applied-snapshot log is written last.
         """
         entities = prepare_entities(raw, self.transforms)
         dates = snapshot_dates(markers)
         latest = latest_snapshot_id(entities)
-        if latest is not None:
-            self._replace_current(rows_of_snapshot(entities, latest))
-        else:
-            self.store.replace(FACT_ENTITIES, star.fact_entities(entities))
-            self.store.replace(BRIDGE, star.bridge_entities_tags(star.fact_entities(entities)))
-        self.store.replace(DIM_ENTITY_TYPE, star.entity_type_rows(entities))
-        self.store.replace(DIM_TAG, star.tag_rows(entities))
-        self.store.replace(DIM_DATE, star.dim_date(self.spark, self.as_of))
-        self.store.replace(FACT_QUALITY, self._metric_rows(entities, dates))
-        self._refresh_metric_dim(replace=True)
+
+        def current() -> None:
+            if latest is not None:
+                self._replace_current(rows_of_snapshot(entities, latest))
+            else:
+                self.store.replace(FACT_ENTITIES, star.fact_entities(entities))
+                self.store.replace(BRIDGE, star.bridge_entities_tags(star.fact_entities(entities)))
+
+        def history() -> None:
+            self.store.replace(FACT_QUALITY, self._metric_rows(entities, dates))
+            self._refresh_metric_dim(replace=True)
+
+        run_concurrently(
+            [
+                history,
+                current,
+                lambda: self.store.replace(DIM_ENTITY_TYPE, star.entity_type_rows(entities)),
+                lambda: self.store.replace(DIM_TAG, star.tag_rows(entities)),
+                lambda: self.store.replace(DIM_DATE, star.dim_date(self.spark, self.as_of)),
+            ]
+        )
         applied = dates.select(SNAPSHOT_ID).join(
             entities.select(SNAPSHOT_ID).distinct().withColumn("has_rows", F.lit(True)), SNAPSHOT_ID, "left"
         )
@@ -223,13 +235,17 @@ class Warehouse:
         Arrays are written as JSON text; NULL and '' are both written as
         nothing. Each folder is written to staging and swapped in.
         """
+        frames = {name: self.table(name) for name in tables}
+        run_concurrently(
+            [
+                lambda name=name, df=df: self.store.replace_with(f"csv/{name}", lambda path: write_csv(df, path))
+                for name, df in frames.items()
+            ]
+        )
         report = None
-        for name in tables:
-            df = self.table(name)
-            csv_name = f"csv/{name}"
-            self.store.replace_with(csv_name, lambda path, df=df: write_csv(df, path))
+        for name, df in frames.items():
             header = ",".join(df.columns)
-            counted = self.table(name).agg(F.count(F.lit(1)).alias("rows")).select(
+            counted = df.agg(F.count(F.lit(1)).alias("rows")).select(
                 F.lit(name).alias("table"), F.col("rows").cast("bigint"), F.lit(header).alias("header")
             )
             report = counted if report is None else report.unionByName(counted)
