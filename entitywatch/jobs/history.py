@@ -34,6 +34,21 @@ select d.Date_Key, entityType, previous, current, current - previous as change
 from j join d using (snapshot_id)
 """
 
+# Oracle: ids whose type changed since the previous non-empty snapshot, by (from, to).
+TYPE_TRANSITIONS_SQL = """
+with s as (select snapshot_id, lag(snapshot_id) over (order by snapshot_id) as prev
+           from (select distinct snapshot_id from entity_snapshots)),
+i as (select snapshot_id, id, max(entityType) as t from entity_snapshots group by snapshot_id, id),
+d as (select snapshot_id, strftime(min(snapshot_date), '%Y-%m-%d') as Date_Key
+      from snapshot_markers group by snapshot_id),
+j as (select s.snapshot_id, p.t as from_type, c.t as to_type
+      from s join i c on c.snapshot_id = s.snapshot_id join i p on p.snapshot_id = s.prev and p.id = c.id
+      where p.t is distinct from c.t)
+select d.Date_Key, from_type, to_type, coalesce(lower(from_type) = lower(to_type), false) as case_only,
+       count(*) as entities
+from j join d using (snapshot_id) group by all
+"""
+
 # Oracle: ids added, removed and kept per snapshot and type.
 ENTITY_CHURN_SQL = """
 with s as (select snapshot_id, lag(snapshot_id) over (order by snapshot_id) as prev
@@ -212,6 +227,12 @@ def uniqueness_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _dated(changed, spark, tables_dir).select("Date_Key", "Property_Key", "previous", "current", "change")
 
 
+def type_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per dated snapshot: entities whose type changed since the previous non-empty snapshot, by (from, to)."""
+    moved = changes.type_transitions(raw_entities(spark, tables_dir))
+    return _dated(moved, spark, tables_dir).select("Date_Key", "from_type", "to_type", "case_only", "entities")
+
+
 def entity_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per snapshot and type: entities added, removed and kept since the previous non-empty snapshot."""
     return changes.entity_churn(raw_entities(spark, tables_dir))

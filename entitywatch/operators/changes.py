@@ -50,6 +50,26 @@ def ratio_changes(ratios: DataFrame, pairs: DataFrame, keys: Sequence[str], valu
     )
 
 
+def type_transitions(raw: DataFrame) -> DataFrame:
+    """Per snapshot: ids whose type differs from the previous non-empty snapshot, by (from, to).
+
+    An id's type in a snapshot is the greatest non-NULL entityType among its
+    rows (NULL when there is none); only ids held by both snapshots count,
+    and a type that becomes or stops being NULL is a change. ``case_only``
+    marks changes that differ in letter case alone, such as ``/Person`` to
+    ``/person``, which are spelling drift rather than a reclassification.
+    """
+    pairs = previous_nonempty(raw)
+    ids = raw.groupBy(SNAPSHOT_ID, "id").agg(F.max("entityType").alias("entityType"))
+    current = ids.withColumnRenamed("entityType", "to_type")
+    previous = _shift_to_next(ids, pairs).withColumnRenamed("entityType", "from_type")
+    changed = current.join(previous, [SNAPSHOT_ID, "id"]).where(~F.col("from_type").eqNullSafe(F.col("to_type")))
+    case_only = F.coalesce(F.lower("from_type") == F.lower("to_type"), F.lit(False))
+    return changed.groupBy(SNAPSHOT_ID, "from_type", "to_type", case_only.alias("case_only")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("entities")
+    )
+
+
 def entity_churn(raw: DataFrame) -> DataFrame:
     """Per snapshot and type: ids added, removed and kept since the previous non-empty snapshot.
 

@@ -10,6 +10,7 @@ from entitywatch.jobs import history
 CASES = [
     ("type_count_changes", history.TYPE_COUNT_CHANGES_SQL),
     ("entity_churn", history.ENTITY_CHURN_SQL),
+    ("type_transitions", history.TYPE_TRANSITIONS_SQL),
     ("type_tag_counts", history.TYPE_TAG_COUNTS_SQL),
     ("duplicate_entity_ids", history.DUPLICATE_ENTITY_IDS_SQL),
     ("tag_churn", history.TAG_CHURN_SQL),
@@ -60,3 +61,24 @@ def test_version_history_against_brute_force(spark, tables_dir):
         for r in got.itertuples()
     )
     assert have == sorted(expected, key=lambda r: (r[0], r[1]))
+
+
+def test_type_transitions_on_hand_built_rows(spark):
+    from entitywatch.operators import changes
+
+    rows = [
+        (1, "a", "/Person"), (1, "b", "/Person"), (1, "c", None), (1, "d", "/Organization"),
+        (3, "a", "/person"),  # case drift only
+        (3, "b", "/Organization"), (3, "b", "/Organization"),  # reclassified, repeated row
+        (3, "c", "/Person"),  # NULL type filled in
+        (3, "e", "/Person"),  # new id: not a transition
+        (4, "a", "/person"), (4, "b", None), (4, "b", "/Organization"),  # NULL rows do not hide a type
+    ]
+    raw = spark.createDataFrame(rows, "snapshot_id bigint, id string, entityType string")
+    got = {(r.snapshot_id, r.from_type, r.to_type, r.case_only): r.entities
+           for r in changes.type_transitions(raw).collect()}
+    assert got == {
+        (3, "/Person", "/person", True): 1,
+        (3, "/Person", "/Organization", False): 1,
+        (3, None, "/Person", False): 1,
+    }
