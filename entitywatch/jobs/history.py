@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entitywatch.jobs.common import marker_dates, raw_entities
+from entitywatch.jobs.quality import _sql_items
 from entitywatch.operators import changes, metrics, rollups
 from entitywatch.operators.cleaning import latest_snapshot_id, prepare_entities
 from entitywatch.plans.snapshots import previous_nonempty
@@ -49,6 +50,30 @@ select d.Date_Key, from_type, to_type, coalesce(lower(from_type) = lower(to_type
 from j join d using (snapshot_id) group by all
 """
 
+# Oracle: gone ids whose codes the smallest current holder of each code now carries.
+ENTITY_MERGES_SQL = f"""
+with s as (select snapshot_id, lag(snapshot_id) over (order by snapshot_id) as prev
+           from (select distinct snapshot_id from entity_snapshots)),
+d as (select snapshot_id, strftime(min(snapshot_date), '%Y-%m-%d') as Date_Key
+      from snapshot_markers group by snapshot_id),
+h as (select distinct snapshot_id, id, code
+      from (select snapshot_id, id, unnest({_sql_items("codes")}) as code from entity_snapshots)
+      where code <> ''),
+p as (select distinct snapshot_id, id from entity_snapshots),
+gone as (select s.snapshot_id, b.id from s join p b on b.snapshot_id = s.prev
+         where not exists (select 1 from p c where c.snapshot_id = s.snapshot_id and c.id = b.id)),
+gc as (select g.snapshot_id, g.id, hb.code from gone g join s using (snapshot_id)
+       join h hb on hb.snapshot_id = s.prev and hb.id = g.id),
+sv as (select snapshot_id, code, min(id) as survivor_id from h group by snapshot_id, code),
+c as (select gc.snapshot_id, gc.id as merged_id, sv.survivor_id,
+             exists (select 1 from s join h hb on hb.snapshot_id = s.prev
+                     where s.snapshot_id = gc.snapshot_id and hb.id = sv.survivor_id and hb.code = gc.code) as had
+      from gc join sv using (snapshot_id, code))
+select d.Date_Key, merged_id, survivor_id, count(*) as codes_carried,
+       count(*) filter (where not had) as codes_taken_over
+from c join d using (snapshot_id) group by all
+"""
+
 # Oracle: ids added, removed and kept per snapshot and type.
 ENTITY_CHURN_SQL = """
 with s as (select snapshot_id, lag(snapshot_id) over (order by snapshot_id) as prev
@@ -233,6 +258,14 @@ def type_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _dated(moved, spark, tables_dir).select("Date_Key", "from_type", "to_type", "case_only", "entities")
 
 
+def entity_merges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per dated snapshot: ids gone since the previous non-empty snapshot and the id now carrying their codes."""
+    merged = changes.entity_merges(raw_entities(spark, tables_dir))
+    return _dated(merged, spark, tables_dir).select(
+        "Date_Key", "merged_id", "survivor_id", "codes_carried", "codes_taken_over"
+    )
+
+
 def entity_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per snapshot and type: entities added, removed and kept since the previous non-empty snapshot."""
     return changes.entity_churn(raw_entities(spark, tables_dir))

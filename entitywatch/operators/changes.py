@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from entitywatch.functions.lists import parse_list_text
+from entitywatch.operators.origins import code_items
 from entitywatch.plans.snapshots import previous_nonempty
 from entitywatch.sources.tables import SNAPSHOT_ID
 
@@ -70,6 +71,33 @@ def type_transitions(raw: DataFrame) -> DataFrame:
     )
 
 
+def entity_merges(raw: DataFrame) -> DataFrame:
+    """Per snapshot: ids gone since the previous non-empty snapshot whose codes another id now carries.
+
+    Each code a gone id held is credited to the smallest id holding that
+    code now, so every (gone id, code) links to one survivor: linear in the
+    codes even when many ids share one code, never all pairs of its holders.
+    ``codes_carried`` counts the gone id's codes credited to the survivor and
+    ``codes_taken_over`` those of them the survivor did not hold before.
+    """
+    pairs = previous_nonempty(raw)
+    held = code_items(raw, SNAPSHOT_ID, "id").select(SNAPSHOT_ID, "id", "code").distinct()
+    present = raw.select(SNAPSHOT_ID, "id").distinct()
+    held_before = _shift_to_next(held, pairs)
+    gone = _shift_to_next(present, pairs).join(present, [SNAPSHOT_ID, "id"], "left_anti")
+    gone_codes = held_before.join(gone, [SNAPSHOT_ID, "id"], "left_semi")
+    survivors = held.groupBy(SNAPSHOT_ID, "code").agg(F.min("id").alias("survivor_id"))
+    carried = gone_codes.join(survivors, [SNAPSHOT_ID, "code"])
+    had = held_before.select(
+        SNAPSHOT_ID, F.col("id").alias("survivor_id"), "code", F.lit(True).alias("__had")
+    )
+    flagged = carried.join(had, [SNAPSHOT_ID, "survivor_id", "code"], "left")
+    return flagged.groupBy(SNAPSHOT_ID, F.col("id").alias("merged_id"), "survivor_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("codes_carried"),
+        F.count(F.when(F.col("__had").isNull(), 1)).cast("bigint").alias("codes_taken_over"),
+    )
+
+
 def entity_churn(raw: DataFrame) -> DataFrame:
     """Per snapshot and type: ids added, removed and kept since the previous non-empty snapshot.
 

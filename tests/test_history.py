@@ -11,6 +11,7 @@ CASES = [
     ("type_count_changes", history.TYPE_COUNT_CHANGES_SQL),
     ("entity_churn", history.ENTITY_CHURN_SQL),
     ("type_transitions", history.TYPE_TRANSITIONS_SQL),
+    ("entity_merges", history.ENTITY_MERGES_SQL),
     ("type_tag_counts", history.TYPE_TAG_COUNTS_SQL),
     ("duplicate_entity_ids", history.DUPLICATE_ENTITY_IDS_SQL),
     ("tag_churn", history.TAG_CHURN_SQL),
@@ -82,3 +83,26 @@ def test_type_transitions_on_hand_built_rows(spark):
         (3, "/Person", "/Organization", False): 1,
         (3, None, "/Person", False): 1,
     }
+
+
+def test_entity_merges_on_hand_built_rows(spark):
+    from entitywatch.operators import changes
+
+    # Made-up codes. Snapshot 1: a and b are duplicates sharing code s; x holds only its own code;
+    # h1..h3 share a hot code with many others. Snapshot 2: a is merged into b, x just vanishes,
+    # h2 and h3 vanish while the hot code stays with h1 and the others.
+    hot = [f"o{i}" for i in range(30)]
+    before = [("a", "['/P#crm:s', '/P#erp:a']"), ("b", "['/P#crm:s', '/P#web:b']"), ("x", "['/P#crm:x']"),
+              ("h1", "['/P#crm:hot']"), ("h2", "['/P#crm:hot', '/P#erp:h2']"), ("h3", "['/P#crm:hot']")]
+    before += [(o, "['/P#crm:hot']") for o in hot]
+    after = [("b", "['/P#crm:s', '/P#erp:a', '/P#web:b']"), ("h1", "['/P#crm:hot']")]
+    after += [(o, "['/P#crm:hot']") for o in hot]
+    rows = [(1, i, c) for i, c in before] + [(2, i, c) for i, c in after]
+    raw = spark.createDataFrame(rows, "snapshot_id bigint, id string, codes string").repartition(5)
+    got = {(r.snapshot_id, r.merged_id, r.survivor_id): (r.codes_carried, r.codes_taken_over)
+           for r in changes.entity_merges(raw).collect()}
+    assert got == {
+        (2, "a", "b"): (2, 1),
+        (2, "h2", "h1"): (1, 0),
+        (2, "h3", "h1"): (1, 0),
+    }
