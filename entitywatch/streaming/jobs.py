@@ -187,15 +187,21 @@ def stream_page_landing(
     store = TableStore(spark, root)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(staged_path)
+        # Pages are staged in one folder per extract, and only extracts whose
+        # final page is in this batch are looked at, so a batch reads the pages
+        # of the extracts it completes rather than every page staged so far.
+        batch.write.mode("append").partitionBy(SNAPSHOT_ID).parquet(staged_path)
+        finished = batch.where(F.col("data.search.cursor").isNull()).select(SNAPSHOT_ID).distinct()
+        finished_ids = [r[0] for r in finished.orderBy(SNAPSHOT_ID).collect()]
+        if not finished_ids:
+            return
         staged = spark.read.schema(tables.PAGE_SCHEMA).parquet(staged_path)
-        complete = staged.where(F.col("data.search.cursor").isNull()).select(SNAPSHOT_ID).distinct()
         landed = (
             {r[0] for r in pages.read_landed_markers(spark, root).select(SNAPSHOT_ID).collect()}
             if store.exists("markers")
             else set()
         )
-        for (snapshot_id,) in complete.orderBy(SNAPSHOT_ID).collect():
+        for snapshot_id in finished_ids:
             if snapshot_id in landed:
                 continue
             entries = pages.page_entries(staged.where(F.col(SNAPSHOT_ID) == snapshot_id))
