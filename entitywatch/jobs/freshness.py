@@ -1,4 +1,4 @@
-"""Jobs about how current the data is: landing lag, stale records, entity presence over the series.
+"""Jobs about how current and complete the data is: landing lag, volume, stale records, entity presence.
 
 Each job reads the tables under ``tables_dir`` and returns a DataFrame.
 """
@@ -25,6 +25,20 @@ select snapshot_id, strftime(d, '%Y-%m-%d') as Date_Key, markers,
 from m
 """
 
+# Oracle: distinct entities per marker-listed snapshot against the previous one, and drops over 20%.
+SNAPSHOT_VOLUME_CHANGES_SQL = """
+with d as (select snapshot_id, strftime(min(snapshot_date), '%Y-%m-%d') as Date_Key
+           from snapshot_markers group by snapshot_id),
+c as (select snapshot_id, count(distinct id) as n from entity_snapshots group by snapshot_id),
+o as (select d.snapshot_id, d.Date_Key, coalesce(c.n, 0) as entities,
+             lag(coalesce(c.n, 0)) over (order by d.snapshot_id) as previous
+      from d left join c using (snapshot_id))
+select snapshot_id, Date_Key, entities, previous, entities - previous as change,
+       case when previous > 0 then (entities - previous) / previous end as change_share,
+       coalesce(previous > 0 and entities < previous * 0.8, false) as suspicious_drop
+from o
+"""
+
 # Oracle: per dated snapshot and type, ids whose latest modification is over a year before the snapshot.
 STALE_ENTITIES_BY_TYPE_SQL = f"""
 with d as (select snapshot_id, min(snapshot_date) as sd from snapshot_markers group by snapshot_id),
@@ -60,6 +74,11 @@ def snapshot_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return freshness.landing_freshness(tables.read_markers(spark, tables_dir))
 
 
+def snapshot_volume_changes(spark: SparkSession, tables_dir: str, max_drop: float = 0.2) -> DataFrame:
+    """Distinct entities per landed snapshot against the one before; drops over ``max_drop`` are flagged."""
+    return freshness.volume_changes(raw_entities(spark, tables_dir), marker_dates(spark, tables_dir), max_drop)
+
+
 def stale_entities_by_type(spark: SparkSession, tables_dir: str, max_age_days: int = 365) -> DataFrame:
     """Per dated snapshot and type: entities not modified for over ``max_age_days`` days before the extract."""
     return freshness.stale_entities(clean_entities(spark, tables_dir), marker_dates(spark, tables_dir), max_age_days)

@@ -1,4 +1,4 @@
-"""How current the landed data is: landing lag, stale records and presence over the series.
+"""How current and complete the landed data is: landing lag, volume, stale records, presence.
 
 All three work on grouped rows: markers per snapshot (one row per extract,
 so the series-wide window runs over a handful of rows), entity rows per
@@ -48,6 +48,37 @@ def landing_freshness(markers: DataFrame) -> DataFrame:
     )
 
 
+def volume_changes(raw: DataFrame, dates: DataFrame, max_drop: float = 0.2) -> DataFrame:
+    """Per snapshot of the markers: distinct entities, the previous snapshot's, and suspicious drops.
+
+    Every snapshot with a marker is listed, so one that landed empty counts
+    0. ``previous`` is the count of the next lower snapshot id among the
+    markers (NULL for the first); ``change_share`` is the change relative to
+    it (NULL when it was 0). ``suspicious_drop`` marks a fall of more than
+    ``max_drop`` of the previous count, the sign of a partial extract.
+    """
+    # Two-phase distinct count: partial on (snapshot, id), so a snapshot that
+    # holds a large share of all rows is still spread over many tasks.
+    counts = raw.groupBy(SNAPSHOT_ID).agg(F.count_distinct("id").cast("bigint").alias("n"))
+    # One row per snapshot on both sides: the ordered window stays tiny.
+    listed = dates.select(SNAPSHOT_ID, "Date_Key").join(F.broadcast(counts), SNAPSHOT_ID, "left")
+    entities = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
+    previous = F.lag(entities).over(Window.orderBy(SNAPSHOT_ID))
+    ordered = listed.select(SNAPSHOT_ID, "Date_Key", entities.alias("entities"), previous.alias("previous"))
+    change = F.col("entities") - F.col("previous")
+    return ordered.select(
+        SNAPSHOT_ID,
+        "Date_Key",
+        "entities",
+        "previous",
+        change.alias("change"),
+        F.when(F.col("previous") > 0, change / F.col("previous")).alias("change_share"),
+        F.coalesce(
+            (F.col("previous") > 0) & (F.col("entities") < F.col("previous") * (1 - max_drop)), F.lit(False)
+        ).alias("suspicious_drop"),
+    )
+
+
 def stale_entities(entities: DataFrame, dates: DataFrame, max_age_days: int = 365) -> DataFrame:
     """Per dated snapshot and type: entities, those not modified for over ``max_age_days``, undated ones.
 

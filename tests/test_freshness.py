@@ -1,4 +1,4 @@
-"""Landing lag, stale records and presence spans against DuckDB and against hand-built rows."""
+"""Landing lag, volume changes, stale records and presence spans against DuckDB and hand-built rows."""
 
 from __future__ import annotations
 
@@ -15,6 +15,7 @@ from entitywatch.plans.snapshots import snapshot_dates
 
 CASES = [
     ("snapshot_freshness", jobs.SNAPSHOT_FRESHNESS_SQL),
+    ("snapshot_volume_changes", jobs.SNAPSHOT_VOLUME_CHANGES_SQL),
     ("stale_entities_by_type", jobs.STALE_ENTITIES_BY_TYPE_SQL),
     ("entity_presence_spans", jobs.ENTITY_PRESENCE_SPANS_SQL),
 ]
@@ -99,3 +100,25 @@ def test_presence_spans_against_brute_force(spark):
         assert r.returns == returns
         assert r.current == (ident in held[order[-1]])
     assert got["d"].entityType is None and got["a"].entityType == "/Person"
+
+
+def test_volume_changes_flag_drops_and_empty_snapshots(spark):
+    markers = spark.createDataFrame(
+        [(0, dt.date(2025, 1, 1)), (1, dt.date(2025, 1, 2)), (2, dt.date(2025, 1, 3)),
+         (3, dt.date(2025, 1, 4)), (3, dt.date(2025, 1, 4)), (4, dt.date(2025, 1, 5))],
+        "snapshot_id bigint, snapshot_date date",
+    )
+    # Snapshot 0 landed empty; 2 lost exactly a fifth; 3 lost more; 4 is listed without rows.
+    ids = {1: 10, 2: 8, 3: 5}
+    rows = [(s, f"id{k}") for s, n in ids.items() for k in range(n)] + [(1, "id0"), (3, "id0")]  # repeats
+    rows += [(9, "late")]  # no marker yet: not listed
+    raw = spark.createDataFrame(rows, "snapshot_id bigint, id string")
+    got = {r.snapshot_id: (r.entities, r.previous, r.change, r.suspicious_drop)
+           for r in freshness.volume_changes(raw, snapshot_dates(markers)).collect()}
+    assert got == {
+        0: (0, None, None, False),
+        1: (10, 0, 10, False),
+        2: (8, 10, -2, False),
+        3: (5, 8, -3, True),
+        4: (0, 5, -5, True),
+    }
