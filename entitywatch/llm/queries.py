@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entitywatch.llm import (
+    capture_index,
     decontamination,
     exact_duplicates,
     language_id,
     near_duplicates,
     personal_data,
     repeated_passages,
-    secrets,
+    secret_scan,
     sentencepiece_bpe,
     sharding,
 )
@@ -109,4 +110,9 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passwords, keys and tokens in every document, as places in its text."""
-    return _span_digests(secrets.find_secrets(read_table(spark, tables_dir, "documents")), secrets.KINDS[:3])
+    return _span_digests(secret_scan.find_secrets(read_table(spark, tables_dir, "documents")), secret_scan.KINDS[:3])
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page as it comes back from WARC archives: size and digest of its payload, and the page it repeats."""
+    return capture_index.archive_and_read_back(read_table(spark, tables_dir, "pages"))
