@@ -68,7 +68,7 @@ def _emails(text: str) -> Iterator[Span]:
             name = len(before) - len(before.rstrip(MAIL_CHARACTERS))
         if name:
             yield "email", host.start() - name, host.end()
-        free = host.end()
+            free = host.end()
 
 
 def fixed_spans(text: str) -> list[Span]:
