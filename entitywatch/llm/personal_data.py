@@ -25,7 +25,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from entitywatch.llm.batches import map_rows, record_batch
+from entitywatch.llm.batches import bounded_sample, map_rows, record_batch
 
 KINDS = ("email", "ip", "card", "phone")
 Span = tuple[str, int, int]
@@ -41,7 +41,7 @@ NOT_DIGIT = re.compile("[^0-9]")
 SPELLED_MAIL = re.compile(r"(?: at | ?[\[(]at[\])] ?)[A-Za-z0-9-]+(?:(?: dot | ?[\[(]dot[\])] ?|\.)[A-Za-z0-9-]+)+")
 DIGIT_RUN = re.compile(r"[0-9][0-9 ().-]*")
 
-#: Documents that the trees learn from at most, and the longest of them in bytes.
+#: About how many documents the trees learn from, and the longest of them in bytes.
 TRAINING_DOCUMENTS, TRAINING_BYTES = 2_000, 20_000
 #: Share of the proposals above the threshold that must be personal data.
 PRECISION = 0.99
@@ -185,8 +185,8 @@ class Scorer:
 def train(docs: DataFrame) -> Scorer:
     """Trees from a bounded sample of the documents that hold digits or addresses."""
     usable = docs.where(F.octet_length("text").between(1, TRAINING_BYTES) & F.col("text").rlike("[0-9@]"))
-    sample = usable.select("text").orderBy(F.xxhash64("text"), "text").limit(TRAINING_DOCUMENTS).collect()
-    per_text = [list(examples(r["text"])) for r in sample]
+    sample = sorted(r["text"] for r in bounded_sample(usable, TRAINING_DOCUMENTS).select("text").collect())
+    per_text = [list(examples(text)) for text in sample]
     seen = [e for i, found in enumerate(per_text) if i % 4 for e in found]
     if len({label for _, label in seen}) < 2:
         return Scorer([])
