@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 # ISO-8601 date with optional time, fraction and zone offset.
 ISO_DATETIME_PATTERN = (
     r"^\d{4}-\d{2}-\d{2}"
-    r"(?:[Tt ]\d{2}:\d{2}(?::\d{2}(?:[.,]\d+)?)?)?"
-    r"(?:[Zz]|[+-]\d{2}(?::?\d{2})?)?$"
+    r"(?:[Tt ](?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:[.,]\d+)?)?)?"
+    r"(?:[Zz]|[+-](?:[01]\d|2[0-3])(?::?[0-5]\d)?)?$"
 )
 
 # A time that rounds up into the next day: the last microsecond of the day

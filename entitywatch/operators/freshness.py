@@ -35,7 +35,7 @@ def landing_freshness(markers: DataFrame) -> DataFrame:
     # One row per extract: the ordered window over all snapshots stays tiny.
     earlier = Window.orderBy(SNAPSHOT_ID).rowsBetween(Window.unboundedPreceding, -1)
     latest_earlier = F.max("first_landed_at").over(earlier)
-    day_start = F.unix_timestamp(F.to_timestamp(F.col("snapshot_date")))
+    day_start = F.unix_date("snapshot_date") * 86_400
     return per_snapshot.select(
         SNAPSHOT_ID,
         F.date_format("snapshot_date", "yyyy-MM-dd").alias("Date_Key"),

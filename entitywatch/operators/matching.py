@@ -1,7 +1,9 @@
 """Candidate pairs of current entities that may be the same real-world person or organization.
 
 Blocking: entities are grouped by a normalized email, by normalized name
-within a type, and by phone digits. Each member of a block is paired with
+within a type, and by phone digits, and again by email with last name, email
+with name, and phone with last name, so that real duplicates behind a shared
+placeholder meet each other. Each member of a block is paired with
 the block's anchor (its smallest id) rather than with every other member,
 so the pairs grow linearly with the entities even when one block (a
 placeholder email) holds a large share of them; chains through anchors
@@ -32,7 +34,7 @@ def match_features(entities: DataFrame) -> DataFrame:
         "entityType",
         normalize_name(F.col("name")).alias("name_key"),
         F.lower(F.trim(_blank_to_null(F.col("user_email")))).alias("email_key"),
-        F.when(F.length(phone) >= 7, phone).alias("phone_key"),
+        _blank_to_null(phone).alias("phone_key"),
         F.lower(F.trim(last)).alias("last_key"),
         F.filter(F.col("codes"), lambda c: c != "").alias("codes"),
     )
@@ -40,17 +42,26 @@ def match_features(entities: DataFrame) -> DataFrame:
 
 def candidate_pairs(features: DataFrame) -> DataFrame:
     """``id_a < id_b`` pairs linked through a shared block, with the blocks that linked them."""
-    blocks = features.select(
-        "id",
-        F.explode(
-            F.array(
-                F.struct(F.lit("email").alias("kind"), F.col("email_key").alias("block")),
-                F.struct(F.lit("name").alias("kind"), F.concat_ws("|", "entityType", "name_key").alias("block")),
-                F.struct(F.lit("phone").alias("kind"), F.col("phone_key").alias("block")),
-            )
-        ).alias("b"),
-    ).select("id", "b.kind", "b.block")
-    blocks = blocks.where(F.col("block").isNotNull() & (F.col("block") != "")).distinct()
+    name = _blank_to_null(F.col("name_key"))
+
+    def block(kind: str, *parts: Column) -> Column:
+        """A block of all parts; NULL when one of them is missing."""
+        held = F.lit(True)
+        for part in parts:
+            held = held & part.isNotNull()
+        return F.struct(F.lit(kind).alias("kind"), F.when(held, F.to_json(F.array(*parts))).alias("block"))
+
+    email, phone, last = F.col("email_key"), F.col("phone_key"), F.col("last_key")
+    kinds = F.array(
+        block("email", email),
+        block("email", email, last),
+        block("email", email, name, F.lit("name")),
+        block("name", F.coalesce("entityType", F.lit("")), name),
+        block("phone", phone),
+        block("phone", phone, last),
+    )
+    blocks = features.select("id", F.explode(kinds).alias("b")).select("id", "b.kind", "b.block")
+    blocks = blocks.where(F.col("block").isNotNull()).distinct()
     anchors = blocks.groupBy("kind", "block").agg(F.min("id").alias("anchor"))
     pairs = blocks.join(anchors, ["kind", "block"]).where(F.col("id") != F.col("anchor"))
     return pairs.groupBy(F.least("id", "anchor").alias("id_a"), F.greatest("id", "anchor").alias("id_b")).agg(

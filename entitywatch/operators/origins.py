@@ -94,7 +94,7 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return chained.limit(1).count() == 0
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for every node of an undirected edge list; component = smallest node.
 
     Alternates large-star and small-star rounds until the edges form stars
@@ -104,12 +104,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     current = edges.select(
         F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
     ).where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    while not _is_star_forest(current):
         current = _small_star(_large_star(current)).checkpoint()
-        if _is_star_forest(current):
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     members = current.select(F.col("src").alias("node"), F.col("dst").alias("component"))
     roots = current.select(F.col("dst").alias("node"), F.col("dst").alias("component")).distinct()
     return members.unionByName(roots)

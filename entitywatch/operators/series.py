@@ -71,8 +71,8 @@ def linear_forecast(history: DataFrame, next_date: str, z: float = 1.96) -> Data
     """Least-squares line per series over its dates, evaluated at ``next_date``, with an interval.
 
     x is days since 1970-01-01. Sums are built-in aggregates, so each series
-    is reduced map-side; a series with one point forecasts its value with
-    no interval width, and the residual spread is the population standard
+    is reduced map-side; a series with fewer than three points has no
+    interval (NULL bounds), and the residual spread is the population standard
     deviation of the residuals.
     """
     keyed = with_series(history).withColumn("x", F.datediff(F.to_date("Date_Key"), F.lit("1970-01-01")).cast("double"))
@@ -101,6 +101,6 @@ def linear_forecast(history: DataFrame, next_date: str, z: float = 1.96) -> Data
         F.col("n").cast("bigint").alias("points"),
         "last_date",
         forecast.alias("forecast"),
-        (forecast - z * F.col("spread")).alias("lower"),
-        (forecast + z * F.col("spread")).alias("upper"),
+        F.when(F.col("n") >= 3, forecast - z * F.col("spread")).alias("lower"),
+        F.when(F.col("n") >= 3, forecast + z * F.col("spread")).alias("upper"),
     )

@@ -36,7 +36,14 @@ class TableStore:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
-        return bool(self._fs.exists(self._Path(self.path(name))))
+        """Whether the table is stored; one that a stopped swap left aside is first put back."""
+        target = self._Path(self.path(name))
+        if not self._fs.exists(target):
+            aside = self._fs.globStatus(self._Path(f"{self.root}/_replaced/{name.replace('/', '_')}-*")) or []
+            versions = sorted((v.getModificationTime(), v.getPath().toString()) for v in aside)
+            if not versions or not self._fs.rename(self._Path(versions[-1][1]), target):
+                return False
+        return True
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame | None:
         """The stored table, or None when it does not exist yet."""
@@ -138,9 +145,15 @@ def collapse_repeats(df: DataFrame, key: str) -> DataFrame:
 
 
 def upsert_rows(stored: DataFrame, new_rows: DataFrame, key: str = "Key") -> DataFrame:
-    """New rows plus stored rows whose key is not among them, stored repeats collapsed."""
-    kept = collapse_repeats(stored.join(new_rows.select(key), key, "left_anti"), key)
-    return new_rows.unionByName(kept.select(*new_rows.columns))
+    """New rows plus stored rows whose key is not among them, stored repeats collapsed.
+
+    One aggregate over both, in which a new row is greater than any stored
+    one, so ``new_rows`` is computed once.
+    """
+    ranked = stored.select(key, F.lit(0).alias("__new"), *[c for c in new_rows.columns if c != key]).unionByName(
+        new_rows.withColumn("__new", F.lit(1))
+    )
+    return collapse_repeats(ranked, key).select(*new_rows.columns)
 
 
 def csv_ready(df: DataFrame) -> DataFrame:

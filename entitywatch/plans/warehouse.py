@@ -110,12 +110,15 @@ class Warehouse:
         tag_dim: DataFrame | None = None,
         metric_dim: DataFrame | None = None,
     ) -> None:
-        """Start from state that earlier runs left behind (stored as given, repeats included)."""
+        """Start from state that earlier runs left behind (stored as given, repeats included).
+
+        The history is written last: a warehouse that has one is fully seeded.
+        """
         for name, rows, schema in [
-            (FACT_QUALITY, history, QUALITY_SCHEMA),
             (DIM_ENTITY_TYPE, type_dim, TYPE_DIM_SCHEMA),
             (DIM_TAG, tag_dim, TAG_DIM_SCHEMA),
             (DIM_METRIC, metric_dim, METRIC_DIM_SCHEMA),
+            (FACT_QUALITY, history, QUALITY_SCHEMA),
         ]:
             if rows is not None:
                 self.store.replace(name, rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from entitywatch.functions.dates import is_iso_datetime
 from entitywatch.functions.lists import format_list_text
+from entitywatch.plans.storage import TableStore
 from entitywatch.sources.tables import ENTITY_HEAD_COLUMNS, MARKER_SCHEMA, SNAPSHOT_ID
 
 ENTRY_FIELDS = [*ENTITY_HEAD_COLUMNS, "properties"]
@@ -106,11 +107,15 @@ def land_snapshot(
 ) -> str:
     """Write a flat snapshot as ``snapshot_id=S`` under the landing root, then its completion marker.
 
-    The data folder must not exist yet (earlier snapshots are never
-    touched); the marker is appended only after the data write succeeded.
+    The data is staged and moved in when complete; what an interrupted write
+    left at its place is moved aside. A complete snapshot is never touched:
+    landing it again is an error. The marker is appended last.
     """
-    path = landed_path(landing_root, snapshot_id)
-    flat.drop(SNAPSHOT_ID).write.mode("errorifexists").parquet(path)
+    path, name = landed_path(landing_root, snapshot_id), f"entities/{SNAPSHOT_ID}={snapshot_id}"
+    store = TableStore(spark, landing_root)
+    if store.exists(f"{name}/_SUCCESS"):
+        raise FileExistsError(f"snapshot {snapshot_id} has landed already")
+    store.replace(name, flat.drop(SNAPSHOT_ID))
     write_marker(spark, landing_root, snapshot_id, source)
     return path
 
@@ -121,7 +126,7 @@ def landed_path(landing_root: str, snapshot_id: int) -> str:
 
 def write_marker(spark: SparkSession, landing_root: str, snapshot_id: int, source: str = "search-pages") -> None:
     """Append the completion marker of a landed snapshot (dated by the UTC day of landing)."""
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    now = dt.datetime.now(dt.timezone.utc)
     marker = spark.createDataFrame(
         [(int(snapshot_id), now.date(), landed_path(landing_root, snapshot_id), now, source)], MARKER_SCHEMA
     )
@@ -129,8 +134,10 @@ def write_marker(spark: SparkSession, landing_root: str, snapshot_id: int, sourc
 
 
 def read_landed(spark: SparkSession, landing_root: str) -> DataFrame:
-    """Every landed snapshot with its ``snapshot_id`` from the folder name."""
-    return spark.read.option("mergeSchema", True).parquet(f"{landing_root.rstrip('/')}/entities")
+    """Every landed snapshot that has a completion marker, with its ``snapshot_id`` from the folder name."""
+    landed = spark.read.option("mergeSchema", True).parquet(f"{landing_root.rstrip('/')}/entities")
+    complete = read_landed_markers(spark, landing_root).select(SNAPSHOT_ID).distinct()
+    return landed.withColumn(SNAPSHOT_ID, F.col(SNAPSHOT_ID).cast("bigint")).join(complete, SNAPSHOT_ID, "left_semi")
 
 
 def read_landed_markers(spark: SparkSession, landing_root: str) -> DataFrame:

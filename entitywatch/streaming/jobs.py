@@ -154,12 +154,12 @@ def stream_snapshots(
             type_dim=tables.read_type_dim(spark, tables_dir),
             tag_dim=tables.read_tag_dim(spark, tables_dir),
         )
-    raw = tables.read_entity_snapshots(spark, tables_dir)
     markers = stream_table(spark, tables_dir, "snapshot_markers", tables.MARKER_SCHEMA, **options)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         arrivals = batch.groupBy(SNAPSHOT_ID).agg(F.min("landed_at").alias("first")).orderBy("first", SNAPSHOT_ID)
         applied = {r[0] for r in wh.table(APPLIED).select(SNAPSHOT_ID).collect()}
+        raw = tables.read_entity_snapshots(spark, tables_dir)  # opened anew, so that files landed meanwhile are seen
         for row in arrivals.collect():
             if row[SNAPSHOT_ID] in applied:
                 continue

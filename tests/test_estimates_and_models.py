@@ -161,8 +161,9 @@ def test_match_candidates_against_python_blocks(spark, tables_dir):
         email = r.user_email.strip().lower() if isinstance(r.user_email, str) and r.user_email.strip() else None
         name = re.sub(r"\s+", " ", unicodedata.normalize("NFC", r.name).casefold()).strip() if isinstance(r.name, str) else ""
         phone = re.sub(r"\D", "", r.user_phoneNumber) if isinstance(r.user_phoneNumber, str) else ""
-        keys = [("email", email), ("name", "|".join(x for x in [r.entityType, name] if x is not None)),
-                ("phone", phone if len(phone) >= 7 else None)]
+        last = next((v.strip().lower() for v in (r.user_lastName, r.person_lastName) if isinstance(v, str) and v.strip()), None)
+        keys = [("email", email), ("email", email and last and (email, last)), ("email", email and name and (email, name, "")),
+                ("name", name and (r.entityType or "", name)), ("phone", phone), ("phone", phone and last and (phone, last))]
         for kind, block in keys:
             if block:
                 blocks.setdefault((kind, block), set()).add(r.id)
