@@ -200,8 +200,9 @@ def property_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def property_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Exact distinct and non-null counts of every property in every snapshot."""
-    return metrics.property_cardinality(clean_entities(spark, tables_dir))
+    """Exact distinct and non-null counts of every property in every snapshot that has a completion marker."""
+    complete = marker_dates(spark, tables_dir).select("snapshot_id")
+    return metrics.property_cardinality(clean_entities(spark, tables_dir).join(complete, "snapshot_id", "left_semi"))
 
 
 def snapshot_quality_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
