@@ -16,20 +16,21 @@ def _ids(n: int) -> list[str]:
 
 
 def test_hot_email_block_pairs_each_member_with_its_anchor(spark):
-    # Made-up contacts: a third share one placeholder email, the rest have their own.
+    # Made-up contacts: a third share one placeholder email, the rest have their own. Two of the third are one person.
     ids = _ids(N)
     rows = [
-        (i, "/Person", f"name {k}", "unknown@placeholder.invalid" if k < HOT else f"p{k}@mail.example", None)
+        (i, "/Person", f"name {k}", "unknown@placeholder.invalid" if k < HOT else f"p{k}@mail.example", None,
+         "roe" if k in (5, 9) else None)
         for k, i in enumerate(ids)
     ]
     features = spark.createDataFrame(
-        rows, "id string, entityType string, name_key string, email_key string, phone_key string"
+        rows, "id string, entityType string, name_key string, email_key string, phone_key string, last_key string"
     ).repartition(7)
     pairs = matching.candidate_pairs(features)
     email_pairs = pairs.where(F.array_contains("matched_on", "email"))
-    assert email_pairs.count() == HOT - 1
-    assert email_pairs.where(F.col("id_a") != ids[0]).count() == 0
-    assert pairs.count() == HOT - 1
+    assert email_pairs.count() == HOT - 1 + 1
+    assert [(r.id_a, r.id_b) for r in email_pairs.where(F.col("id_a") != ids[0]).collect()] == [(ids[5], ids[9])]
+    assert pairs.count() == HOT - 1 + 1
 
 
 def test_hot_code_gives_star_edges_and_one_whole_cluster(spark):
