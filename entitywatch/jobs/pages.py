@@ -6,9 +6,13 @@ folder under the cluster's shared folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from entitywatch.operators import metrics
+from entitywatch.operators.cleaning import prepare_entities
 from entitywatch.session import run_dir
 from entitywatch.sources import pages, tables
 from entitywatch.sources.tables import SNAPSHOT_ID
@@ -64,6 +68,23 @@ def fetch_snapshot(
     return landed.select(*flat.columns)
 
 
+def extract_quality_metrics(
+    spark: SparkSession, tables_dir: str, snapshot_id: int = 12, date_key: str | None = None
+) -> DataFrame:
+    """Keyed quality metrics of one extract, straight from its pages, before it is landed.
+
+    All rows carry ``date_key`` (``YYYY-MM-DD``); by default that is the UTC
+    day on which the extract's last page was fetched. An extract without
+    pages gives no row.
+    """
+    extract = tables.read_search_pages(spark, tables_dir).where(F.col(SNAPSHOT_ID) == snapshot_id)
+    if date_key is None:
+        last = extract.agg(F.max(F.unix_seconds("fetched_at"))).first()[0]
+        date_key = dt.datetime.fromtimestamp(last or 0, dt.timezone.utc).date().isoformat()
+    entities = prepare_entities(pages.flatten_entries(pages.page_entries(extract)))
+    return metrics.stamp_metrics(metrics.snapshot_metrics(entities), date_key)
+
+
 def page_entry_checks(spark: SparkSession, tables_dir: str, landing_dir: str | None = None) -> DataFrame:
     """Problems found in page entries; rejected entries go to a quarantine table, the rest are landed.
 
@@ -73,7 +94,7 @@ def page_entry_checks(spark: SparkSession, tables_dir: str, landing_dir: str | N
     entries = pages.page_entries(tables.read_search_pages(spark, tables_dir), "page_no")
     checked = pages.with_reasons(entries)
     checked.where(F.size("reasons") > 0).write.mode("errorifexists").parquet(f"{landing}/quarantine")
-    accepted = checked.where(F.size("reasons") == 0).drop("reasons", "page_no")
+    accepted = pages.with_one_spelling(checked.where(F.size("reasons") == 0).drop("reasons", "page_no"))
     flat = pages.flatten_entries(accepted)
     for (snapshot,) in accepted.select(SNAPSHOT_ID).distinct().orderBy(SNAPSHOT_ID).collect():
         pages.land_snapshot(spark, flat.where(F.col(SNAPSHOT_ID) == snapshot), landing, snapshot)

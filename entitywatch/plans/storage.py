@@ -93,9 +93,9 @@ class TableStore:
     def merge_dimension(self, name: str, new_rows: DataFrame, schema: T.StructType) -> None:
         """UNION DISTINCT of stored and new rows on all columns; creates the table if absent.
 
-        One grouped job first checks whether the merge changes anything (a new
-        row, or a stored row repeated); if not, the table is left as it is.
-        NULL compares equal to NULL, as in the distinct itself.
+        The distinct new rows are computed once and kept while the merge
+        lasts. If it changes nothing (no new row, no stored row repeated), the
+        table is left as it is. NULL compares equal to NULL.
         """
         columns = [f.name for f in schema.fields]
         new_rows = new_rows.select(*[F.col(c).cast(schema[c].dataType) for c in columns])
@@ -103,13 +103,14 @@ class TableStore:
         if stored is None:
             self.replace(name, new_rows.distinct())
             return
-        tagged = stored.withColumns({"__stored": F.lit(1), "__new": F.lit(0)}).unionByName(
-            new_rows.withColumns({"__stored": F.lit(0), "__new": F.lit(1)})
-        )
-        grouped = tagged.groupBy(*columns).agg(F.sum("__stored").alias("__copies"))
-        if grouped.where((F.col("__copies") == 0) | (F.col("__copies") > 1)).limit(1).count() == 0:
-            return
-        self.replace(name, grouped.select(*columns))
+        members = new_rows.distinct().persist()
+        try:
+            tagged = stored.withColumn("__stored", F.lit(1)).unionByName(members.withColumn("__stored", F.lit(0)))
+            grouped = tagged.groupBy(*columns).agg(F.sum("__stored").alias("__copies"))
+            if not grouped.where(F.col("__copies") != 1).isEmpty():
+                self.replace(name, grouped.select(*columns))
+        finally:
+            members.unpersist()
 
     def upsert(self, name: str, new_rows: DataFrame, schema: T.StructType, key: str = "Key") -> None:
         """New rows replace stored rows with the same key; other stored rows stay.

@@ -24,13 +24,23 @@ ENTRY_FIELDS = [*ENTITY_HEAD_COLUMNS, "properties"]
 DATE_FIELDS = ["discoveryDate", "createdDate", "modifiedDate"]
 
 
+#: Ids of fetched-again pages that are sent to every executor (8 bytes each).
+MAX_BROADCAST_RETRIES = 4_000_000
+
+
 def distinct_pages(pages: DataFrame) -> DataFrame:
     """One page per (snapshot_id, page_no): the earliest fetch. Retries of a page hold the same entries.
 
-    The window groups only the copies of one page, so its partitions stay small.
+    Retries are found from the small columns and taken out by ``page_id``, so
+    that the pages with their entries stay where they were read. Only when the
+    retries outgrow ``MAX_BROADCAST_RETRIES`` are the pages shuffled.
     """
     first = Window.partitionBy(SNAPSHOT_ID, "page_no").orderBy("fetched_at", "page_id")
-    return pages.withColumn("__copy", F.row_number().over(first)).where(F.col("__copy") == 1).drop("__copy")
+    numbered = pages.select("page_id", F.row_number().over(first).alias("__copy"))
+    retries = numbered.where(F.col("__copy") > 1).select("page_id")
+    if retries.count() <= MAX_BROADCAST_RETRIES:
+        retries = F.broadcast(retries)
+    return pages.join(retries, "page_id", "left_anti")
 
 
 def page_entries(pages: DataFrame, *keep: str) -> DataFrame:
@@ -48,13 +58,37 @@ def property_names(entries: DataFrame) -> list[str]:
     return sorted(r.k for r in keys.collect())
 
 
+def fixed_columns() -> dict[str, str]:
+    """Columns of every snapshot, by their name in lower case."""
+    return {c.lower(): c for c in [SNAPSHOT_ID, "Key", *ENTITY_HEAD_COLUMNS]}
+
+
+def with_one_spelling(entries: DataFrame) -> DataFrame:
+    """Entries whose property names can all become columns.
+
+    Names that differ only in case or between '.' and '_' from one entry to
+    another take the first spelling; a name like a fixed column gets the
+    prefix ``property.``. No single entry may hold two such names.
+    """
+    spellings = {folded: f"property.{name}" for folded, name in fixed_columns().items()}
+    renamed = {}
+    for name in property_names(entries):
+        chosen = spellings.setdefault(column_name(name).lower(), name)
+        if chosen != name:
+            renamed[name] = chosen
+    if not renamed:
+        return entries
+    new_names = F.create_map(*[F.lit(text) for pair in renamed.items() for text in pair])
+    return entries.withColumn("properties", F.transform_keys("properties", lambda k, _: F.coalesce(new_names[k], k)))
+
+
 def check_name_collisions(names: Sequence[str]) -> None:
     """Fail when two property names, or a property and a fixed column, give one column name ignoring case.
 
     Spark resolves column names ignoring case, and ``id`` becomes ``Key``
     when cleaned, so ``key`` and ``Name`` are rejected as well.
     """
-    seen: dict[str, str] = {c.lower(): c for c in [SNAPSHOT_ID, "Key", *ENTITY_HEAD_COLUMNS]}
+    seen = fixed_columns()
     for name in names:
         folded = column_name(name).lower()
         if folded in seen and seen[folded] != name:

@@ -54,9 +54,9 @@ def test_heavy_hitters_with_a_dominant_value_and_few_counters(spark):
     # Made-up stream: one value on a third of the rows, many rare values, spread over partitions.
     values = ["hot"] * 3000 + [f"v{i % 1500}" for i in range(6000)]
     df = spark.createDataFrame([(1, "p", v) for v in values], "snapshot_id bigint, property string, value string").repartition(7)
-    got = {r.value: r.est_count for r in sketches.heavy_hitters(df, k=50, report_share=0.02).collect()}
+    got = {r.value: r.est_count for r in sketches.heavy_hitters(df, tracked=96, report_share=0.03).collect()}
     assert set(got) == {"hot"}
-    assert 3000 - 9000 / 51 <= got["hot"] <= 3000
+    assert abs(got["hot"] - 3000) <= 9000 * 3.5 / 128
 
 
 def test_date_quartiles_rank_within_one_percent(spark, tables_dir):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -9,6 +10,8 @@ from compare import assert_same_rows
 from pyspark.sql import functions as F
 
 from entitywatch.jobs import pages as page_jobs
+from entitywatch.operators.cleaning import prepare_entities
+from entitywatch.plans.warehouse import keyed_metric_rows
 from entitywatch.sources import pages, tables
 
 
@@ -66,6 +69,51 @@ def test_page_entry_checks_land_only_valid_entries(spark, tables_dir, scratch_di
     assert landed.count() + spark.read.parquet(f"{scratch_dir}/quarantine").count() == entries.count()
 
 
+def _made_up_pages(spark, *properties: dict):
+    """One page of made-up entries, one for each map of properties, fetched twice."""
+    entries = [(f"e{i}", "A", "/Person", None, None, None, [], [], held) for i, held in enumerate(properties)]
+    at = dt.datetime(2024, 5, 1, 12)
+    rows = [(n, 12, 0, at + dt.timedelta(hours=n), ((len(entries), None, entries),)) for n in (1, 2)]
+    return spark.createDataFrame(rows, tables.PAGE_SCHEMA)
+
+
+def test_names_that_differ_in_case_between_entries_do_not_stop_the_checks(spark, scratch_dir):
+    made_up = _made_up_pages(spark, {"user.email": "a"}, {"User.Email": "b"}, {"name": "c"}, {"x.y": "d", "X_y": "e"})
+    made_up.write.parquet(f"{scratch_dir}/search_pages.parquet")
+    reasons = page_jobs.page_entry_checks(spark, scratch_dir, landing_dir=f"{scratch_dir}/landing")
+    assert [(r.id, r.reason) for r in reasons.collect()] == [("e3", "name_collision")]
+    landed = {r.id: r for r in pages.read_landed(spark, f"{scratch_dir}/landing").collect()}
+    assert [landed["e0"].User_Email, landed["e1"].User_Email, landed["e2"].property_name] == ["a", "b", "c"]
+
+
+def test_retried_pages_count_once_without_moving_page_contents(spark, tables_dir):
+    assert pages.page_entries(_made_up_pages(spark, {"a": "1"}, {"a": "2"})).count() == 2
+    lines = page_jobs.ingest_entity_pages(spark, tables_dir)._jdf.queryExecution().executedPlan().toString().splitlines()
+    joined = next(i for i, line in enumerate(lines) if "BroadcastHashJoin" in line)
+    assert all("Exchange" not in line for line in lines[:joined]) and "LeftAnti" in lines[joined]
+
+
+def test_extract_can_land_ordered_by_id(spark, tables_dir, scratch_dir):
+    page_jobs.fetch_snapshot(spark, tables_dir, 12, landing_dir=scratch_dir, order_by_id=True)
+    landed = spark.read.parquet(pages.landed_path(scratch_dir, 12)).select("id", F.input_file_name().alias("file")).collect()
+    by_file: dict[str, list[str]] = {}
+    for row in landed:
+        by_file.setdefault(row.file, []).append(row.id)
+    in_order = [i for file in sorted(by_file) for i in by_file[file]]
+    assert in_order == sorted(in_order)
+
+
+def test_extract_metrics_equal_those_of_the_landed_snapshot(spark, tables_dir, scratch_dir):
+    landed = prepare_entities(page_jobs.fetch_snapshot(spark, tables_dir, 12, landing_dir=scratch_dir))
+    dates = spark.createDataFrame([(12, "2024-05-01")], "snapshot_id bigint, Date_Key string")
+    got = page_jobs.extract_quality_metrics(spark, tables_dir, 12, "2024-05-01")
+    assert_same_rows(got, keyed_metric_rows(landed, dates).collect())
+    undated = page_jobs.extract_quality_metrics(spark, tables_dir, 12)
+    [day] = undated.select("Date_Key").distinct().collect()
+    last = tables.read_search_pages(spark, tables_dir).where("snapshot_id = 12").agg(F.max("fetched_at")).first()[0]
+    assert day.Date_Key == last.date().isoformat()
+
+
 def test_property_names_may_not_shadow_fixed_columns():
     for name in ["key", "Name", "TAGS", "snapshot.id"]:
         with pytest.raises(ValueError):
