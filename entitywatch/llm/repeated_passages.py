@@ -2,8 +2,10 @@
 
 Texts are cut where a gear rolling hash of the last few bytes has a given
 form. The cuts follow the content, so text inserted in front of a passage
-moves its chunks but does not change them. Chunks are compared by digest;
-chunks in a row that other documents also hold make up a passage.
+moves its chunks but does not change them. Where a chunk grows too long, as
+in text that repeats one word, it is cut at its least hash, which follows the
+content too. Chunks are compared by digest; chunks in a row that other
+documents also hold make up a passage.
 
 A passage of more than ``2 * min_words`` words is found although the chunks at
 its ends may reach over them. NULL and empty texts have no chunks; text that
@@ -25,23 +27,29 @@ from entitywatch.llm.batches import map_rows, record_batch
 from entitywatch.session import run_dir
 
 #: Least and largest chunk in bytes; between them, one place in 32 is a cut.
-LEAST, LARGEST = 16, 256
+LEAST, LARGEST = 16, 128
 CUT_BITS = np.uint32(0b11111 << 11)
+#: A chunk is common when it makes up more than one in so many of all chunks; no more than that can be.
+COMMON = 1000
 #: Bytes hashed at a time.
 BLOCK = 1 << 16
 #: One random number for each byte value, derived from the byte.
 GEAR = np.array([int.from_bytes(hashlib.sha256(bytes([b])).digest()[:4], "little") for b in range(256)], np.uint32)
 
 
+def gear_hashes(text: np.ndarray, start: int, end: int) -> np.ndarray:
+    """The rolling hash at every byte from ``start`` to ``end``; it depends on the last 16 bytes."""
+    lead = min(start, 15)
+    rolling = GEAR[text[start - lead : end]]
+    for step in (1, 2, 4, 8):  # sums of 2, 4, 8 and 16 shifted terms
+        rolling[step:] += rolling[:-step] << np.uint32(step)
+    return rolling[lead:]
+
+
 def cut_places(text: np.ndarray) -> np.ndarray:
-    """Where the gear hash asks for a cut. The bits looked at depend on the last 16 bytes."""
-    found = []
-    for start in range(0, len(text), BLOCK):
-        lead = min(start, 15)
-        rolling = GEAR[text[start - lead : start + BLOCK]]
-        for step in (1, 2, 4, 8):  # sums of 2, 4, 8 and 16 shifted terms
-            rolling[step:] += rolling[:-step] << np.uint32(step)
-        found.append(np.flatnonzero(rolling[lead:] & CUT_BITS == 0) + start + 1)
+    """Where the gear hash asks for a cut."""
+    blocks = range(0, len(text), BLOCK)
+    found = [np.flatnonzero(gear_hashes(text, start, start + BLOCK) & CUT_BITS == 0) + start + 1 for start in blocks]
     return np.concatenate(found) if found else np.zeros(0, np.int64)
 
 
@@ -50,7 +58,8 @@ def chunk_ends(text: np.ndarray) -> list[int]:
     ends, last = [], 0
     for place in [*cut_places(text).tolist(), len(text)]:
         while place - last > LARGEST:
-            last += LARGEST
+            hashes = gear_hashes(text, last + LEAST - 1, last + LARGEST)
+            last += LARGEST - int(hashes[::-1].argmin())  # the last of equal ones, so that chunks stay long
             ends.append(last)
         if place - last >= LEAST or place == len(text) > last:
             last = place
@@ -85,8 +94,15 @@ def repeated_passages(docs: DataFrame, min_words: int = 20) -> DataFrame:
     folder = run_dir(docs.sparkSession, "passages")
     map_rows(texts, _chunked, schema).write.parquet(folder)
     chunks = docs.sparkSession.read.parquet(folder)
-    holders = chunks.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
-    repeated = chunks.join(holders.where("first_doc_id < last_doc_id").drop("last_doc_id"), "digest")
+    holders = chunks.groupBy("digest").agg(
+        F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"), F.count(F.lit(1)).alias("copies")
+    )
+    holders = holders.where("first_doc_id < last_doc_id").drop("last_doc_id")
+    # the many rows of a common chunk find their first document where they are, the others meet by digest
+    is_common = F.col("copies") > F.lit(chunks.count() / COMMON)
+    common = F.broadcast(holders.where(is_common).drop("copies"))
+    others = chunks.join(common, "digest", "left_anti").join(holders.where(~is_common).drop("copies"), "digest")
+    repeated = chunks.join(common, "digest").unionByName(others)
     # chunks in a row keep the difference of their number and their rank
     rank = F.row_number().over(Window.partitionBy("doc_id").orderBy("number", "start"))
     runs = repeated.withColumn("run", F.col("number") - rank).groupBy("doc_id", "run").agg(

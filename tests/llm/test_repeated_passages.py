@@ -43,6 +43,12 @@ def test_planted_passages(docs_of):
         assert len(set(span.split()) & set(passages[r["doc_id"] % 20].split())) > 20
 
 
+def test_passages_of_one_repeated_word(docs_of):
+    docs = [(i, f"{prose(i, 40 + i)} {'again ' * 80}{prose(50 + i, 40)}") for i in range(8)]
+    found = repeated_passages.repeated_passages(docs_of(docs)).collect()
+    assert {(r["doc_id"], r["first_doc_id"]) for r in found} == {(i, 0) for i in range(8)}
+
+
 def test_odd_rows(odd_docs):
     rows = repeated_passages.repeated_passages(odd_docs).collect()
     assert rows == []  # the long text only repeats itself
