@@ -117,6 +117,9 @@ class TableStore:
 
         Stored rows that repeat a key collapse to one (the greatest row, so
         the choice is deterministic). ``new_rows`` must hold each key once.
+        The whole table is rewritten: meant for metric rows, whose number
+        depends on dates, types and properties, not on how many entities
+        were measured.
         """
         columns = [f.name for f in schema.fields]
         new_rows = new_rows.select(*[F.col(c).cast(schema[c].dataType) for c in columns])

@@ -77,6 +77,7 @@ class Warehouse:
         self.as_of = str(as_of)
         self.transforms = list(transforms)
         self.extra_metrics = list(extra_metrics)
+        self._calendar_merged = False
 
     # -- reading ---------------------------------------------------------
 
@@ -141,8 +142,18 @@ class Warehouse:
         else:
             self.store.merge_dimension(DIM_METRIC, rows, METRIC_DIM_SCHEMA)
 
-    def _log_applied(self, snapshot_ids: DataFrame) -> None:
-        self.store.merge_dimension(APPLIED, snapshot_ids, APPLIED_SCHEMA)
+    def _merge_calendar(self) -> None:
+        """Add the calendar around ``as_of``, once for all snapshots that this warehouse applies."""
+        if not self._calendar_merged:
+            self.store.merge_dimension(DIM_DATE, star.dim_date(self.spark, self.as_of), star.DATE_DIM_SCHEMA)
+            self._calendar_merged = True
+
+    def _log_applied(self, snapshot_id: int, has_rows: bool) -> None:
+        """Append to the log; a snapshot applied twice is listed twice."""
+        logged = self.spark.range(1, numPartitions=1).select(
+            F.lit(snapshot_id).cast("bigint").alias(SNAPSHOT_ID), F.lit(has_rows).alias("has_rows")
+        )
+        logged.write.mode("append").parquet(self.store.path(APPLIED))
 
     # -- whole-warehouse jobs ---------------------------------------------
 
@@ -205,18 +216,14 @@ class Warehouse:
             self.store.upsert(FACT_QUALITY, self._metric_rows(entities, dates), QUALITY_SCHEMA)
             self._refresh_metric_dim()
 
-        steps = [history, lambda: self.store.merge_dimension(
-            DIM_DATE, star.dim_date(self.spark, self.as_of), star.DATE_DIM_SCHEMA
-        )]
+        steps = [history, self._merge_calendar]
         if has_rows and (newest is None or snapshot_id >= newest):
             steps.append(lambda: self._replace_current(entities))
         if has_rows:
             steps.append(lambda: self.store.merge_dimension(DIM_ENTITY_TYPE, star.entity_type_rows(entities), TYPE_DIM_SCHEMA))
             steps.append(lambda: self.store.merge_dimension(DIM_TAG, star.tag_rows(entities), TAG_DIM_SCHEMA))
         run_concurrently(steps)
-        self._log_applied(
-            self.spark.createDataFrame([(int(snapshot_id), has_rows)], APPLIED_SCHEMA)
-        )
+        self._log_applied(snapshot_id, has_rows)
         if export:
             self.export_csv()
         return self.history()
@@ -224,7 +231,7 @@ class Warehouse:
     def replay(self, raw: DataFrame, markers: DataFrame, export: bool = True) -> DataFrame:
         """Apply every snapshot of the markers in numeric order, writing all tables after each."""
         ids = [r[0] for r in markers.select(SNAPSHOT_ID).distinct().orderBy(SNAPSHOT_ID).collect()]
-        for snapshot_id in ids:
+        for snapshot_id in ids:  # in order, as each builds on the tables of the one before
             self.apply_snapshot(raw, markers, snapshot_id, export=False)
         if export:
             self.export_csv()
