@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from entitywatch.llm.batches import map_rows, record_batch
+from entitywatch.llm.batches import map_rows
 
 UNDETERMINED = "und"
 #: Bytes of the longest context.
@@ -133,6 +133,7 @@ def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """``doc_id, lang_pred, score`` for every document of ``docs``.
 
     ``labelled`` has ``doc_id, text, lang`` and is all that is learned from.
+    A ``doc_id`` may be of any type; it is handed on as it is.
     ``score`` is the posterior probability of the language.
     """
     sample = training_texts(labelled)
@@ -146,15 +147,16 @@ def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     def scored(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
         model = trees.value
         for batch in batches:
-            rows = []
+            found = []
             texts = batch.column("text").cast(pa.binary())
-            for i, (doc_id, letters) in enumerate(zip(batch.column(0).to_pylist(), batch.column("has_letters").to_pylist())):
+            for i, letters in enumerate(batch.column("has_letters").to_pylist()):
                 if not letters:
-                    rows.append((doc_id, UNDETERMINED, 0.0))
+                    found.append((UNDETERMINED, 0.0))
                     continue
                 lengths = model.code_lengths(np.frombuffer(texts[i].as_buffer(), np.uint8))
                 best = int(lengths.argmin())
-                rows.append((doc_id, model.languages[best], float(1 / np.exp2(lengths[best] - lengths).sum())))
-            yield record_batch(rows, schema)
+                found.append((model.languages[best], float(1 / np.exp2(lengths[best] - lengths).sum())))
+            columns = [batch.column(0).cast(schema.types[0]), *([f[k] for f in found] for k in (0, 1))]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, schema.types)], schema=schema)
 
     return map_rows(docs.select("doc_id", "text", has_letters), scored, f"doc_id {id_type}, lang_pred string, score double")
