@@ -51,10 +51,14 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without any letter: no language can be told for them. Adds the rows' keys."""
+    """Drop documents without any letter: no language can be told for them. Adds the rows' keys.
+
+    Without labelled documents no language is known, and texts with letters stay.
+    """
     whole = docs.select(F.struct(*docs.columns).alias("doc_id"), "text")  # rows pass through whole, so none is looked up by id
     found = language_id.identify_languages(whole, docs)
-    kept = found.where(F.col("lang_pred") != language_id.UNDETERMINED).select("doc_id.*")
+    told = F.col("lang_pred") != language_id.UNDETERMINED
+    kept = found.where(told | F.col("doc_id.text").rlike(r"\p{L}")).select("doc_id.*")
     return kept.withColumn(ROW_KEY, _new_keys(F.col("doc_id"), docs.schema["doc_id"].dataType))
 
 

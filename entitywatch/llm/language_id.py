@@ -29,7 +29,7 @@ from entitywatch.llm.batches import map_rows
 UNDETERMINED = "und"
 #: Bytes of the longest context.
 ORDER = 3
-#: Per language, about how many documents are learned from, and the bytes of the longest of them.
+#: Per language, about how many documents are learned from, and the bytes taken from each at most.
 TRAINING_DOCUMENTS, TRAINING_BYTES = 250, 20_000
 #: Bytes scored at a time.
 BLOCK = 1 << 16
@@ -117,16 +117,19 @@ def learn(texts: list[tuple[str, bytes]]) -> ContextTrees:
 
 
 def training_texts(labelled: DataFrame) -> list[tuple[str, bytes]]:
-    """A bounded sample of whole labelled documents per language, chosen by a hash of the id."""
-    usable = labelled.where(F.col("lang").isNotNull() & F.octet_length("text").between(1, TRAINING_BYTES))
+    """A bounded sample of labelled documents per language, chosen by a hash; of long ones, a part from anywhere in them."""
+    usable = labelled.where(F.col("lang").isNotNull() & (F.length("text") > 0))
     counts = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
     if not counts:
         return []
     share = F.lit(0.0)
     for language, count in counts.items():
         share = F.when(F.col("lang") == language, F.lit(min(1.0, TRAINING_DOCUMENTS / count))).otherwise(share)
-    drawn = F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1 << 20)) < share * (1 << 20)
-    return sorted((r["lang"], r["text"].encode()) for r in usable.where(drawn).select("lang", "text").collect())
+    drawn = F.pmod(F.xxhash64("doc_id", "text", F.lit("language")), F.lit(1 << 20)) < share * (1 << 20)
+    spare = F.greatest(F.length("text") - TRAINING_BYTES, F.lit(0))
+    first = F.pmod(F.xxhash64("text", F.lit("part")), spare + 1).cast("int") + 1
+    parts = usable.where(drawn).select("lang", F.substring("text", first, F.lit(TRAINING_BYTES)).alias("part"))
+    return sorted((r["lang"], r["part"].encode()[:TRAINING_BYTES]) for r in parts.collect())
 
 
 def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:

@@ -39,3 +39,8 @@ def test_rows_are_dropped_one_by_one(filtered):
     ]
     kept = [(1, prose(1)), (None, prose(2)), (3, prose(3)), (-5, near)]
     assert filtered([(*row, "en") for row in rows]) == sorted(kept, key=str)
+
+
+def test_unlabelled_texts_stay(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12 34", None), (3, None, None)], "doc_id bigint, text string, lang string")
+    assert [r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, "").collect()] == [1]

@@ -60,3 +60,13 @@ def test_odd_rows(spark, odd_docs):
     unlearned = language_id.identify_languages(odd_docs, labelled.limit(0)).collect()
     assert {r["lang_pred"] for r in unlearned} == {"und"} and len(unlearned) == len(rows)
     assert language_id.identify_languages(odd_docs.limit(0), labelled).count() == 0
+
+
+def test_languages_of_long_texts_are_learned(spark, docs_of):
+    long_french, long_english = "le chat et la souris dans la maison " * 3000, "the cat and the mouse in the house " * 3000
+    labelled = spark.createDataFrame(
+        [(1, long_french, "fr"), (2, long_english, "en"), (3, "die Katze und die Maus", "de")], "doc_id bigint, text string, lang string"
+    )
+    assert all(len(text) <= language_id.TRAINING_BYTES for _, text in language_id.training_texts(labelled))
+    found = language_id.identify_languages(docs_of([(4, "la souris et le chat"), (5, "the mouse and the cat")]), labelled)
+    assert {r["doc_id"]: r["lang_pred"] for r in found.collect()} == {4: "fr", 5: "en"}
