@@ -9,7 +9,8 @@ trees have not seen, and only where no fixed span lies.
 
 The trees learn from a bounded sample of documents: their fixed spans, the
 same data in other spellings, and proposals that are something else, such as
-dates and plain numbers.
+dates and plain numbers. Proposals that are already spelled like rewritten data
+may well be personal data, so nothing is learned or calibrated from them.
 
 NULL counts as the empty text, which holds nothing. Repeated rows are all returned.
 """
@@ -40,6 +41,12 @@ NOT_DIGIT = re.compile("[^0-9]")
 #: Other spellings: a written-out address, and any run of digits and marks.
 SPELLED_MAIL = re.compile(r"(?: at | ?[\[(]at[\])] ?)[A-Za-z0-9-]+(?:(?: dot | ?[\[(]dot[\])] ?|\.)[A-Za-z0-9-]+)+")
 DIGIT_RUN = re.compile(r"[0-9][0-9 ().-]*")
+#: The spellings that ``examples`` gives to personal data, as far as they tell it from other text.
+REWRITTEN = {
+    "email": re.compile(r".* dot .*|.*[\[(](?:at|dot)[\])].*"),
+    "phone": re.compile(r"(?:1[-. ]?)?(?:\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}|[0-9]{3}([-. ])[0-9]{3}\1[0-9]{4})"),
+    "card": re.compile(r"[0-9]{4}(\.|  )[0-9]{4}\1[0-9]{4}\1[0-9]{4}"),
+}
 
 #: About how many documents the trees learn from, and the longest of them in bytes.
 TRAINING_DOCUMENTS, TRAINING_BYTES = 2_000, 20_000
@@ -115,11 +122,17 @@ def describe(text: str, span: Span) -> list[float]:
     ]
 
 
+def may_be_personal(text: str, span: Span) -> bool:
+    """Whether a proposal is spelled like rewritten personal data."""
+    kind, start, end = span
+    return bool(REWRITTEN[kind].fullmatch(text, start, end)) and (kind != "card" or passes_luhn(digits(text[start:end])))
+
+
 def examples(text: str) -> Iterator[tuple[list[float], float]]:
     """Descriptions with 1 for personal data, 0 for others, made from one document."""
     fixed = fixed_spans(text)
     for span in proposals(text):
-        if not any(start < span[2] and span[1] < end for _, start, end in fixed):
+        if not may_be_personal(text, span) and not any(start < span[2] and span[1] < end for _, start, end in fixed):
             yield describe(text, span), 0.0
     for kind, start, end in fixed:
         inside, number = text[start:end], digits(text[start:end])

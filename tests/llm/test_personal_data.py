@@ -72,3 +72,13 @@ def test_odd_rows(odd_docs):
     rows = pii.find_personal_data(odd_docs).collect()
     assert len(rows) == odd_docs.count() and all(r["spans"] == [] for r in rows)
     assert pii.find_personal_data(odd_docs.limit(0)).count() == 0
+
+
+def test_common_other_spellings_are_found(docs_of):
+    """Made-up numbers, half of them without a plus: these must not count as errors of the trees."""
+    number = lambda i: (200 + i * 7 % 700, 200 + i * 13 % 700, 1000 + i * 37 % 9000)
+    plain = {i: "You can call me at (%d) %d-%d after lunch" % number(i) for i in range(0, 400, 2)}
+    marked = {i: "You can call me at +1 %d %d %d after lunch, order 20240%d" % (*number(i), 100 + i) for i in range(1, 400, 2)}
+    rows = pii.find_personal_data(docs_of([*plain.items(), *marked.items()])).collect()
+    found = {r["doc_id"]: [(s["kind"], s["start"], s["end"]) for s in r["spans"]] for r in rows}
+    assert all(found[i] == [("phone", 19, 33)] for i in plain)
