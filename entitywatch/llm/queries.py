@@ -16,16 +16,19 @@ from entitywatch.llm import (
     decontamination,
     exact_duplicates,
     language_id,
+    merkle_manifest,
     near_duplicates,
     personal_data,
     repeated_passages,
     secret_scan,
     sentencepiece_bpe,
     sharding,
+    token_alignment,
 )
 
 SHARDS = 16
 TOKENIZER_FILE = "piece_bpe_32k.model"
+BYTE_TOKENIZER_FILE = "byte_bpe_50k.json"
 #: One fold in so many is held out of training.
 FOLDS = 5
 
@@ -116,3 +119,20 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page as it comes back from WARC archives: size and digest of its payload, and the page it repeats."""
     return capture_index.archive_and_read_back(read_table(spark, tables_dir, "pages"))
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its leaf, its proof and the root; a third of them are checked with altered text."""
+    altered = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    found = merkle_manifest.merkle_manifest(read_table(spark, tables_dir, "documents"), altered)
+    return found.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2("siblings", 256).alias("proof_sha256"), "folded_root", "verified"
+    )
+
+
+def token_alignments(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document with the groups and links between the tokens of two vocabularies."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return token_alignment.link_statistics(
+        read_table(spark, tables_dir, "documents"), os.path.join(folder, BYTE_TOKENIZER_FILE), os.path.join(folder, TOKENIZER_FILE)
+    )
