@@ -20,6 +20,7 @@ from entitywatch.llm import (
     near_duplicates,
     personal_data,
     repeated_passages,
+    repeated_strings,
     secret_scan,
     sentencepiece_bpe,
     sharding,
@@ -136,3 +137,11 @@ def token_alignments(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     return token_alignment.link_statistics(
         read_table(spark, tables_dir, "documents"), os.path.join(folder, BYTE_TOKENIZER_FILE), os.path.join(folder, TOKENIZER_FILE)
     )
+
+
+def repeated_strings_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with what is left once strings of 50 bytes that earlier documents hold are removed."""
+    found = repeated_strings.without_repeated_strings(read_table(spark, tables_dir, "documents"), length=50)
+    n_removed = F.col("n_bytes") - F.octet_length("kept")
+    n_spans = F.size("removed").cast("bigint")
+    return found.select("doc_id", "n_bytes", n_removed.alias("n_removed"), n_spans.alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
