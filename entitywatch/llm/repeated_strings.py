@@ -27,11 +27,12 @@ table gives no rows; further columns are ignored.
 from __future__ import annotations
 
 import hashlib
-from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,7 +45,7 @@ from entitywatch.session import run_dir
 #: Bytes of the anchors, and of the grams that suffixes are first sorted by.
 GRAM, SEED = 16, 8
 #: Bytes of text taken at a time: for hashing, for joining equal pieces, and in one bucket.
-BLOCK, PART, BUCKET = 1 << 18, 8 << 20, 16 << 20
+BLOCK, PART, BUCKET = 1 << 18, 4 << 20, 4 << 20
 #: Bytes of pieces whose suffixes are sorted at a time.
 SORTED = 4 << 20
 #: An anchor is common when more pieces than this have it; only those with several in one part of the corpus are counted.
@@ -191,15 +192,15 @@ def _dealt(length: int, buckets: int, common: np.ndarray) -> Callable:
 
     def pieces_of(text: bytes) -> Iterator[tuple[int, bytes, int, int]]:
         for starts, ends, places, anchors in anchored_pieces(np.frombuffer(text, np.uint8), length):
-            alone = np.isin(anchors, common) if len(common) else np.zeros(len(anchors), bool)
-            dealt = (anchors % np.uint64(buckets)).tolist()
-            for start, end, place, bucket, split in zip(starts.tolist(), ends.tolist(), places.tolist(), dealt, alone.tolist()):
-                if not split:
-                    yield start, text[start:end], place - start, bucket
-                    continue
-                for own in range(start, end - length + 1):
-                    string = text[own : own + length]
-                    yield own, string, place - own, int.from_bytes(hashlib.blake2b(string, digest_size=8).digest()) % buckets
+            if len(common):
+                alone = np.isin(anchors, common)
+                for start, end, place in zip(starts[alone].tolist(), ends[alone].tolist(), places[alone].tolist()):
+                    for own in range(start, end - length + 1):
+                        string = text[own : own + length]
+                        yield own, string, place - own, int.from_bytes(hashlib.blake2b(string, digest_size=8).digest()) % buckets
+                starts, ends, places, anchors = (column[~alone] for column in (starts, ends, places, anchors))
+            pieces = [text[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
+            yield from zip(starts.tolist(), pieces, (places - starts).tolist(), (anchors % np.uint64(buckets)).tolist())
 
     def dealt(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
         for rows in _parts_of_text(batches):
@@ -223,58 +224,74 @@ def _dealt(length: int, buckets: int, common: np.ndarray) -> Callable:
                 by_bucket.setdefault(bucket, []).append((piece, doc_id, place, found))
             for bucket, held in by_bucket.items():
                 texts, ids, places, found = zip(*held)
-                sizes = packed([(len(piece), place, len(own)) for piece, place, own in zip(texts, places, found)])
-                tags, starts = zip(*(occurrence for own in found for occurrence in own))
+                sizes = packed([*map(len, texts), *places, *map(len, found)])
+                tags, starts = zip(*chain.from_iterable(found))
                 out.append((bucket, ids, packed(tags), sizes, packed(starts), None, zstandard.compress(b"".join(texts), 3)))
             yield record_batch(out, schema)
 
     return dealt
 
 
+def shared(values: np.ndarray) -> np.ndarray:
+    """Whether each value occurs more than once."""
+    _, number, counts = np.unique(values, return_inverse=True, return_counts=True)
+    return counts[number] > 1
+
+
 def _settled(length: int, schema: pa.Schema) -> Callable[[pa.Table], pa.Table]:
     """Find what a bucket's pieces repeat of smaller documents."""
 
     def settled(bucket: pa.Table) -> pa.Table:
         spans: dict[tuple, list[tuple[int, int]]] = {}
-        pieces, ids, anchors, found = [], [], [], []
-        for _, own_ids, tags, sizes, starts, ready, texts in zip(*(column.to_pylist() for column in bucket.columns)):
-            tags = unpacked(tags).tolist()
-            if texts is None:
-                spans.setdefault((own_ids[0], tags[0]), []).extend(map(tuple, unpacked(ready).reshape(-1, 2).tolist()))
-                continue
-            text, at, occurrence = zstandard.decompress(texts), 0, 0
-            occurrences = list(zip(tags, unpacked(starts).tolist()))
-            for doc_id, (size, place, count) in zip(own_ids, unpacked(sizes).reshape(-1, 3).tolist()):
-                pieces.append(text[at : at + size])
-                anchors.append(text[at + place : at + place + GRAM])
-                found.append(occurrences[occurrence : occurrence + count])
-                ids.append(doc_id)
-                at, occurrence = at + size, occurrence + count
-
-        def repeated(i: int, start: int, end: int) -> None:
-            for tag, place in found[i]:
-                spans.setdefault((ids[i], tag), []).append((place + start, place + end))
-
-        members = Counter(anchors)
-        smallest: dict[bytes, int] = {}  # of equal pieces, the one with the smallest id stays to be sorted
-        for i in sorted((i for i, anchor in enumerate(anchors) if members[anchor] > 1), key=ids.__getitem__):
-            first = smallest.setdefault(pieces[i], i)
-            if ids[first] < ids[i]:
-                repeated(i, 0, len(pieces[i]))
-            elif first != i:
-                found[first] += found[i]
-        members = Counter(anchors[i] for i in smallest.values())
-        left = sorted((i for i in smallest.values() if members[anchors[i]] > 1), key=anchors.__getitem__)
-        for group in _whole_groups(left, anchors, pieces):
-            for i, start, end in repeats_of_smaller([pieces[i] for i in group], ranks([ids[i] for i in group]), length):
-                repeated(group[i], start, end)
+        ready = bucket.filter(pc.is_valid(bucket["ready"]))
+        for own_ids, tag, own in zip(*(ready[name].to_pylist() for name in ("ids", "tags", "ready"))):
+            spans.setdefault((own_ids[0], int(unpacked(tag)[0])), []).extend(map(tuple, unpacked(own).reshape(-1, 2).tolist()))
+        sent = bucket.filter(pc.is_valid(bucket["texts"]))
+        if sent.num_rows:
+            for key, start, end in _repeats(sent, length):
+                spans.setdefault(key, []).append((start, end))
         rows = [(doc_id, tag, packed(merged(own))) for (doc_id, tag), own in spans.items()]
         return pa.Table.from_batches([record_batch(rows, schema)])
 
     return settled
 
 
-def _whole_groups(order: list[int], anchors: list[bytes], pieces: list[bytes]) -> Iterator[list[int]]:
+def _repeats(sent: pa.Table, length: int) -> Iterator[tuple[tuple, int, int]]:
+    """Spans ``((doc_id, tag), start, end)`` that pieces of one bucket repeat of smaller documents."""
+    text = b"".join(map(zstandard.decompress, sent["texts"].to_pylist()))
+    sizes, places, counts = np.concatenate([unpacked(own).reshape(3, -1) for own in sent["sizes"].to_pylist()], axis=1).astype(np.int64)
+    tags, starts = (np.concatenate([unpacked(own) for own in sent[name].to_pylist()]) for name in ("tags", "starts"))
+    begins, first = np.cumsum(sizes) - sizes, np.cumsum(counts) - counts
+    grams = np.lib.stride_tricks.sliding_window_view(np.frombuffer(text, np.uint8), GRAM)[begins + places].copy().view(np.uint64)
+    anchors = grams[:, 0] * np.uint64(FACTOR) ^ grams[:, 1]
+
+    # only pieces that share their anchor can repeat anything
+    kept = np.flatnonzero(shared(anchors))
+    ids = pc.list_flatten(sent["ids"]).take(pa.array(kept)).to_pylist()
+    pieces = [text[begin : begin + size] for begin, size in zip(begins[kept].tolist(), sizes[kept].tolist())]
+    anchors = anchors[kept]
+    found = [list(range(at, at + count)) for at, count in zip(first[kept].tolist(), counts[kept].tolist())]
+
+    def repeated(i: int, start: int, end: int) -> Iterator[tuple[tuple, int, int]]:
+        for occurrence in found[i]:
+            place = int(starts[occurrence])
+            yield (ids[i], int(tags[occurrence])), place + start, place + end
+
+    smallest: dict[bytes, int] = {}  # of equal pieces, the one with the smallest id stays to be sorted
+    for i in sorted(range(len(ids)), key=ids.__getitem__):
+        known = smallest.setdefault(pieces[i], i)
+        if ids[known] < ids[i]:
+            yield from repeated(i, 0, len(pieces[i]))
+        elif known != i:
+            found[known] += found[i]
+    left = np.array(list(smallest.values()), np.int64)
+    left = left[shared(anchors[left])]
+    for group in _whole_groups(left[np.argsort(anchors[left])].tolist(), anchors.tolist(), pieces):
+        for i, start, end in repeats_of_smaller([pieces[i] for i in group], ranks([ids[i] for i in group]), length):
+            yield from repeated(group[i], start, end)
+
+
+def _whole_groups(order: list[int], anchors: list[int], pieces: list[bytes]) -> Iterator[list[int]]:
     """Pieces in the order of their anchors, in parts of about ``SORTED`` bytes that keep anchors together."""
     group: list[int] = []
     held = 0
