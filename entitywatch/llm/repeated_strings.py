@@ -28,7 +28,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator, Sequence
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -133,15 +132,15 @@ def repeats_of_smaller(pieces: list[bytes], owners: np.ndarray, length: int) ->
         yield own, int(at[first]) - before, int(at[after - 1]) - before + length
 
 
-def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Spans in order, those that touch joined."""
-    out: list[tuple[int, int]] = []
-    for start, end in sorted(spans):
-        if out and start <= out[-1][1]:
-            out[-1] = out[-1][0], max(end, out[-1][1])
-        else:
-            out.append((start, end))
-    return out
+def merged(groups: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Spans in order of group and start, those of a group that touch joined."""
+    order = np.lexsort((starts, groups))
+    base = groups[order] << 32  # spans of different groups never touch
+    starts, reached = base + starts[order], np.maximum.accumulate(base + ends[order])
+    first = np.flatnonzero(starts > np.concatenate([[-1], reached[:-1]]))
+    last = np.concatenate([first[1:], [len(starts)]])[: len(first)] - 1
+    groups = starts[first] >> 32
+    return groups, starts[first] - (groups << 32), reached[last] - (groups << 32)
 
 
 def ranks(ids: list) -> np.ndarray:
@@ -190,43 +189,50 @@ def common_anchors(texts: DataFrame, length: int, common: int) -> np.ndarray:
 def _dealt(length: int, buckets: int, common: np.ndarray) -> Callable:
     """Send each distinct piece to the bucket of its anchor; spans that are settled on the way go along."""
 
-    def pieces_of(text: bytes) -> Iterator[tuple[int, bytes, int, int]]:
+    def pieces_of(text: bytes) -> Iterator[tuple[np.ndarray, ...]]:
+        """Starts, ends, anchors' places in the piece, and buckets of the pieces of a text."""
         for starts, ends, places, anchors in anchored_pieces(np.frombuffer(text, np.uint8), length):
-            if len(common):
-                alone = np.isin(anchors, common)
-                for start, end, place in zip(starts[alone].tolist(), ends[alone].tolist(), places[alone].tolist()):
-                    for own in range(start, end - length + 1):
-                        string = text[own : own + length]
-                        yield own, string, place - own, int.from_bytes(hashlib.blake2b(string, digest_size=8).digest()) % buckets
-                starts, ends, places, anchors = (column[~alone] for column in (starts, ends, places, anchors))
-            pieces = [text[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
-            yield from zip(starts.tolist(), pieces, (places - starts).tolist(), (anchors % np.uint64(buckets)).tolist())
+            alone = np.isin(anchors, common) if len(common) else np.zeros(len(anchors), bool)
+            yield starts[~alone], ends[~alone], (places - starts)[~alone], (anchors % np.uint64(buckets)).astype(np.int64)[~alone]
+            for start, end, place in zip(starts[alone].tolist(), ends[alone].tolist(), places[alone].tolist()):
+                own = np.arange(start, end - length + 1)
+                digests = [hashlib.blake2b(text[i : i + length], digest_size=8).digest() for i in own.tolist()]
+                yield own, own + length, place - own, (np.frombuffer(b"".join(digests), np.uint64) % np.uint64(buckets)).astype(np.int64)
 
     def dealt(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
         for rows in _parts_of_text(batches):
             rows.sort(key=lambda row: row[0])
-            pieces: dict[bytes, tuple] = {}  # with the smallest id, the place of the anchor, the bucket, and where that id has it
+            numbers: dict[bytes, int] = {}  # the distinct pieces, in the order in which they come
+            of, parts = [], []
+            for row, (_, _, text) in enumerate(rows):
+                for starts, ends, places, bucket in pieces_of(text):
+                    of += [numbers.setdefault(text[i:j], len(numbers)) for i, j in zip(starts.tolist(), ends.tolist())]
+                    parts.append(np.stack([np.full(len(starts), row), starts, ends, places, bucket]))
+            piece, (row, starts, ends, places, bucket) = np.array(of, np.int64), np.concatenate(parts, axis=1)
+            first = np.flatnonzero(np.diff(np.maximum.accumulate(piece), prepend=-1))  # in a document with the smallest id
+            rank = ranks([doc_id for doc_id, *_ in rows])[row]
+            settled = rank > rank[first][piece]
+            tags = np.array([tag for _, tag, _ in rows])
+
             out = []
-            for doc_id, tag, text in rows:
-                settled = []
-                for start, piece, place, bucket in pieces_of(text):
-                    known = pieces.get(piece)
-                    if known is None:
-                        pieces[piece] = doc_id, place, bucket, [(tag, start)]
-                    elif known[0] == doc_id:
-                        known[3].append((tag, start))
-                    else:
-                        settled.append((start, start + len(piece)))
-                if settled:
-                    out.append((len(out) % buckets, [doc_id], packed([tag]), None, None, packed(merged(settled)), None))
-            by_bucket: dict[int, list[tuple]] = {}
-            for piece, (doc_id, place, bucket, found) in pieces.items():
-                by_bucket.setdefault(bucket, []).append((piece, doc_id, place, found))
-            for bucket, held in by_bucket.items():
-                texts, ids, places, found = zip(*held)
-                sizes = packed([*map(len, texts), *places, *map(len, found)])
-                tags, starts = zip(*chain.from_iterable(found))
-                out.append((bucket, ids, packed(tags), sizes, packed(starts), None, zstandard.compress(b"".join(texts), 3)))
+            own, low, high = merged(row[settled], starts[settled], ends[settled])
+            bounds = np.flatnonzero(np.diff(own, prepend=-1)).tolist()
+            for i, j in zip(bounds, [*bounds[1:], len(own)]):
+                doc_id, tag, _ = rows[own[i]]
+                out.append((len(out) % buckets, [doc_id], packed([tag]), None, None, packed(np.stack([low[i:j], high[i:j]])), None))
+
+            texts, order = list(numbers), np.argsort(bucket[first], kind="stable")
+            sent = np.flatnonzero(~settled)
+            sent = sent[np.lexsort((piece[sent], bucket[first][piece[sent]]))]
+            counts = np.bincount(piece[sent], minlength=len(texts))
+            targets, begins = np.unique(bucket[first][order], return_index=True)
+            at = np.concatenate([[0], np.cumsum(counts[order])])
+            for target, i, j in zip(targets.tolist(), begins.tolist(), [*begins[1:].tolist(), len(order)]):
+                own, occurrences = order[i:j], sent[at[i] : at[j]]
+                sizes = np.stack([(ends - starts)[first[own]], places[first[own]], counts[own]])
+                text = zstandard.compress(b"".join([texts[k] for k in own.tolist()]), 3)
+                ids = [rows[k][0] for k in row[first[own]].tolist()]
+                out.append((target, ids, packed(tags[row[occurrences]]), packed(sizes), packed(starts[occurrences]), None, text))
             yield record_batch(out, schema)
 
     return dealt
@@ -239,56 +245,66 @@ def shared(values: np.ndarray) -> np.ndarray:
 
 
 def _settled(length: int, schema: pa.Schema) -> Callable[[pa.Table], pa.Table]:
-    """Find what a bucket's pieces repeat of smaller documents."""
+    """Find what a bucket's pieces repeat of smaller documents: spans with ``doc_id`` and ``tag``."""
 
     def settled(bucket: pa.Table) -> pa.Table:
-        spans: dict[tuple, list[tuple[int, int]]] = {}
-        ready = bucket.filter(pc.is_valid(bucket["ready"]))
-        for own_ids, tag, own in zip(*(ready[name].to_pylist() for name in ("ids", "tags", "ready"))):
-            spans.setdefault((own_ids[0], int(unpacked(tag)[0])), []).extend(map(tuple, unpacked(own).reshape(-1, 2).tolist()))
-        sent = bucket.filter(pc.is_valid(bucket["texts"]))
+        ready, sent = (bucket.filter(pc.is_valid(bucket[name])) for name in ("ready", "texts"))
+        found = [
+            (ids, np.full(own.shape[1], unpacked(tag)[0]), own[0], own[1])
+            for ids, tag, own in zip(ready["ids"].to_pylist(), ready["tags"].to_pylist(), (unpacked(r).reshape(2, -1) for r in ready["ready"].to_pylist()))
+        ]
+        tables = [pa.table([pa.array(ids * len(tags), schema.types[0]), *map(pa.array, (tags, starts, ends))], schema.names) for ids, tags, starts, ends in found]
         if sent.num_rows:
-            for key, start, end in _repeats(sent, length):
-                spans.setdefault(key, []).append((start, end))
-        rows = [(doc_id, tag, packed(merged(own))) for (doc_id, tag), own in spans.items()]
-        return pa.Table.from_batches([record_batch(rows, schema)])
+            tables.append(_repeats(sent, length).rename_columns(schema.names))
+        return pa.concat_tables([table.cast(schema) for table in tables])
 
     return settled
 
 
-def _repeats(sent: pa.Table, length: int) -> Iterator[tuple[tuple, int, int]]:
-    """Spans ``((doc_id, tag), start, end)`` that pieces of one bucket repeat of smaller documents."""
+def _repeats(sent: pa.Table, length: int) -> pa.Table:
+    """Spans that pieces of one bucket repeat of smaller documents."""
     text = b"".join(map(zstandard.decompress, sent["texts"].to_pylist()))
     sizes, places, counts = np.concatenate([unpacked(own).reshape(3, -1) for own in sent["sizes"].to_pylist()], axis=1).astype(np.int64)
-    tags, starts = (np.concatenate([unpacked(own) for own in sent[name].to_pylist()]) for name in ("tags", "starts"))
+    tags, starts = (np.concatenate([unpacked(own) for own in sent[name].to_pylist()]).astype(np.int64) for name in ("tags", "starts"))
     begins, first = np.cumsum(sizes) - sizes, np.cumsum(counts) - counts
     grams = np.lib.stride_tricks.sliding_window_view(np.frombuffer(text, np.uint8), GRAM)[begins + places].copy().view(np.uint64)
     anchors = grams[:, 0] * np.uint64(FACTOR) ^ grams[:, 1]
 
-    # only pieces that share their anchor can repeat anything
+    # only pieces that share their anchor can repeat anything; of equal ones, a single one is sorted
     kept = np.flatnonzero(shared(anchors))
-    ids = pc.list_flatten(sent["ids"]).take(pa.array(kept)).to_pylist()
-    pieces = [text[begin : begin + size] for begin, size in zip(begins[kept].tolist(), sizes[kept].tolist())]
-    anchors = anchors[kept]
-    found = [list(range(at, at + count)) for at, count in zip(first[kept].tolist(), counts[kept].tolist())]
-
-    def repeated(i: int, start: int, end: int) -> Iterator[tuple[tuple, int, int]]:
-        for occurrence in found[i]:
-            place = int(starts[occurrence])
-            yield (ids[i], int(tags[occurrence])), place + start, place + end
-
-    smallest: dict[bytes, int] = {}  # of equal pieces, the one with the smallest id stays to be sorted
-    for i in sorted(range(len(ids)), key=ids.__getitem__):
-        known = smallest.setdefault(pieces[i], i)
-        if ids[known] < ids[i]:
-            yield from repeated(i, 0, len(pieces[i]))
-        elif known != i:
-            found[known] += found[i]
-    left = np.array(list(smallest.values()), np.int64)
-    left = left[shared(anchors[left])]
-    for group in _whole_groups(left[np.argsort(anchors[left])].tolist(), anchors.tolist(), pieces):
-        for i, start, end in repeats_of_smaller([pieces[i] for i in group], ranks([ids[i] for i in group]), length):
-            yield from repeated(group[i], start, end)
+    ids = pc.list_flatten(sent["ids"]).take(pa.array(kept))
+    owner = ranks(ids.to_pylist())
+    numbers: dict[bytes, int] = {}
+    number = np.array([numbers.setdefault(text[i : i + size], len(numbers)) for i, size in zip(begins[kept].tolist(), sizes[kept].tolist())], np.int64)
+    smallest = np.full(len(numbers), len(owner))
+    np.minimum.at(smallest, number, owner)
+    whole = np.flatnonzero(owner > smallest[number])
+    hits = [np.stack([whole, np.zeros(len(whole), np.int64), sizes[kept[whole]]])]
+
+    pieces, anchor_of = list(numbers), np.zeros(len(numbers), np.uint64)
+    anchor_of[number] = anchors[kept]
+    least = np.flatnonzero(owner == smallest[number])
+    least = least[np.argsort(number[least], kind="stable")]
+    left = np.flatnonzero(shared(anchor_of))
+    for group in _whole_groups(left[np.argsort(anchor_of[left])].tolist(), anchor_of.tolist(), pieces):
+        runs = list(repeats_of_smaller([pieces[i] for i in group], smallest[group], length))
+        if runs:
+            own, low, high = np.array(runs, np.int64).T
+            own = np.array(group)[own]
+            after, before = np.searchsorted(number[least], own, side="right"), np.searchsorted(number[least], own)
+            again = np.repeat(np.arange(len(own)), after - before)  # a piece may come from several rows of its document
+            members = least[np.arange(len(again)) - np.repeat(np.cumsum(after - before) - after, after - before)]
+            hits.append(np.stack([members, low[again], high[again]]))
+    piece, low, high = np.concatenate(hits, axis=1)
+
+    # from places in pieces to places in documents
+    times = counts[kept[piece]]
+    again = np.repeat(np.arange(len(piece)), times)
+    occurrence = np.arange(len(again)) - np.repeat(np.cumsum(times) - times - first[kept[piece]], times)
+    documents, group = np.unique(np.stack([owner[piece[again]], tags[occurrence]]), axis=1, return_inverse=True)
+    group, low, high = merged(group.reshape(-1), starts[occurrence] + low[again], starts[occurrence] + high[again])
+    _, holder = np.unique(owner, return_index=True)
+    return pa.table([ids.take(pa.array(holder[documents[0][group]])), *map(pa.array, (documents[1][group], low, high))], ["id", "tag", "start", "end"])
 
 
 def _whole_groups(order: list[int], anchors: list[int], pieces: list[bytes]) -> Iterator[list[int]]:
@@ -308,15 +324,16 @@ def _whole_groups(order: list[int], anchors: list[int], pieces: list[bytes]) ->
 def _cut(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
-        for doc_id, text, found in zip(*(column.to_pylist() for column in (batch.column(0), batch.column(1).cast(pa.binary()), batch.column(2)))):
-            text = text or b""
-            removed = merged([tuple(span) for spans in found or () for span in unpacked(spans).reshape(-1, 2).tolist()])
-            kept, last = [], 0
+        for doc_id, text, spans in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist(), batch.column(2).to_pylist()):
+            text, removed, kept, last = text or b"", [], [], 0
+            if spans:
+                low, high = np.array([(span["start"], span["end"]) for span in spans]).T
+                _, low, high = merged(np.zeros(len(low), np.int64), low, high)
+                removed = list(zip(low.tolist(), high.tolist()))
             for start, end in removed:
                 kept.append(text[last:start])
                 last = end
-            kept.append(text[last:])
-            rows.append((doc_id, len(text), [{"start": start, "end": end} for start, end in removed], b"".join(kept)))
+            rows.append((doc_id, len(text), [{"start": start, "end": end} for start, end in removed], b"".join([*kept, text[last:]])))
         yield record_batch(rows, schema)
 
 
@@ -341,11 +358,11 @@ def without_repeated_strings(docs: DataFrame, length: int = 50, common: int = CO
     buckets = int((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET) + 1
     id_type = docs.schema["doc_id"].dataType.simpleString()
     pieces = f"bucket int, ids array<{id_type}>, tags binary, sizes binary, starts binary, ready binary, texts binary"
-    spans = StructType.fromDDL(f"doc_id {id_type}, tag int, spans binary")
+    spans = StructType.fromDDL(f"doc_id {id_type}, tag int, start int, end int")
 
     dealt = map_rows(texts, _dealt(length, buckets, common_anchors(texts, length, common)), pieces)
     found = dealt.groupBy("bucket").applyInArrow(_settled(length, to_arrow_schema(spans)), spans)
-    found.groupBy("doc_id", "tag").agg(F.collect_list("spans").alias("spans")).write.parquet(folder)
+    found.groupBy("doc_id", "tag").agg(F.collect_list(F.struct("start", "end")).alias("spans")).write.parquet(folder)
     # few repeats are sent to the texts, many meet them by id: Spark decides by the size of what was written
     joined = rows.join(spark.read.parquet(folder), ["doc_id", "tag"], "left").select("doc_id", "text", "spans")
     return map_rows(joined, _cut, f"doc_id {id_type}, n_bytes bigint, removed array<struct<start:int,end:int>>, kept binary")
