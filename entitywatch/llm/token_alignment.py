@@ -44,7 +44,7 @@ WORD_START = re.compile(r"(?<=[^\s\x00-\x1f\x7f-\x9f])(?= +[^\s\x00-\x1f\x7f-\x9
 #: White space in a row, the only places where words may start elsewhere than at each space.
 WIDE_SPACE = re.compile(r"\s\s|[\x00-\x09\x0b-\x1f\x7f-\x9f]|^\s|\s$")
 #: Bytes of words and of what is known about them that a task remembers, and the bytes that each entry has besides.
-REMEMBERED_BYTES, ENTRY_BYTES = 150_000_000, 300
+REMEMBERED_BYTES, ENTRY_BYTES = 100_000_000, 300
 
 
 def cut_near_middle(a_ends: np.ndarray, b_ends: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
@@ -216,7 +216,7 @@ def _aligner(byte_model: str, piece_model: bytes) -> Aligner:
     return _ALIGNERS[key]
 
 
-def _parts(batch: pa.RecordBatch, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def _parts(batch: pa.RecordBatch, size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """A batch in parts of about ``size`` bytes of text, so that long texts come alone."""
     start, held = 0, 0
     for i, length in enumerate(pc.binary_length(batch.column("text")).to_pylist()):
