@@ -3,7 +3,9 @@
 Each table is a Parquet folder under the warehouse root. A table is never
 rewritten in place: the new version is written to a staging folder first and
 swapped in by rename only after the write succeeded, so a failed job leaves
-the previous version readable. A replaced version that this store wrote
+the previous version readable. Between the two renames of a swap, and after a
+job that stopped there, readers use the version that was moved aside; they
+never move anything themselves. A replaced version that this store wrote
 itself earlier in the same run is deleted after the swap; any other replaced
 version (from an earlier run, or written by another tool) is moved aside
 under ``_replaced/`` and kept, its retention left to the operator. One writer
@@ -35,24 +37,35 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def current_path(self, name: str) -> str | None:
+        """Where the table's current version lies: at its place, or aside while a swap is under way."""
+        if self._fs.exists(self._Path(self.path(name))):
+            return self.path(name)
+        aside = self._fs.globStatus(self._Path(f"{self.root}/_replaced/{name.replace('/', '_')}-*")) or []
+        if self._fs.exists(self._Path(self.path(name))):  # the swap ended meanwhile
+            return self.path(name)
+        versions = sorted((v.getModificationTime(), v.getPath().toString()) for v in aside)
+        return versions[-1][1] if versions else None
+
     def exists(self, name: str) -> bool:
-        """Whether the table is stored; one that a stopped swap left aside is first put back."""
-        target = self._Path(self.path(name))
-        if not self._fs.exists(target):
-            aside = self._fs.globStatus(self._Path(f"{self.root}/_replaced/{name.replace('/', '_')}-*")) or []
-            versions = sorted((v.getModificationTime(), v.getPath().toString()) for v in aside)
-            if not versions or not self._fs.rename(self._Path(versions[-1][1]), target):
-                return False
-        return True
+        return self.current_path(name) is not None
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows to the table. A version that a stopped swap left aside is put back first, as only writers may."""
+        current = self.current_path(name)
+        if current not in (None, self.path(name)) and not self._fs.rename(self._Path(current), self._Path(self.path(name))):
+            raise OSError(f"could not put {self.path(name)} back")
+        rows.write.mode("append").parquet(self.path(name))
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame | None:
         """The stored table, or None when it does not exist yet."""
-        if not self.exists(name):
+        current = self.current_path(name)
+        if current is None:
             return None
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(self.path(name))
+        return reader.parquet(current)
 
     def read_or_empty(self, name: str, schema: T.StructType) -> DataFrame:
         stored = self.read(name, schema)

@@ -33,14 +33,21 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
 
     Retries are found from the small columns and taken out by ``page_id``, so
     that the pages with their entries stay where they were read. Only when the
-    retries outgrow ``MAX_BROADCAST_RETRIES`` are the pages shuffled.
+    retries outgrow ``MAX_BROADCAST_RETRIES`` are the pages shuffled. Of rows
+    that repeat a ``page_id``, such as a batch that was staged twice, one
+    stays; only these rows move.
     """
-    first = Window.partitionBy(SNAPSHOT_ID, "page_no").orderBy("fetched_at", "page_id")
-    numbered = pages.select("page_id", F.row_number().over(first).alias("__copy"))
-    retries = numbered.where(F.col("__copy") > 1).select("page_id")
-    if retries.count() <= MAX_BROADCAST_RETRIES:
-        retries = F.broadcast(retries)
-    return pages.join(retries, "page_id", "left_anti")
+    ids = pages.groupBy("page_id", SNAPSHOT_ID, "page_no").agg(F.min("fetched_at").alias("first"), F.count(F.lit(1)).alias("rows"))
+    order = Window.partitionBy(SNAPSHOT_ID, "page_no").orderBy("first", "page_id")
+    numbered = ids.select("page_id", "rows", F.row_number().over(order).alias("copy"))
+    others = numbered.where((F.col("copy") > 1) | (F.col("rows") > 1)).select("page_id")
+    if others.count() <= MAX_BROADCAST_RETRIES:
+        others = F.broadcast(others)
+    single = pages.join(others, "page_id", "left_anti")
+    repeated = numbered.where((F.col("copy") == 1) & (F.col("rows") > 1)).select("page_id")
+    if repeated.isEmpty():
+        return single
+    return single.unionByName(pages.join(repeated, "page_id", "left_semi").dropDuplicates(["page_id"]))
 
 
 def page_entries(pages: DataFrame, *keep: str) -> DataFrame:
@@ -137,7 +144,12 @@ def entry_reasons(entries: DataFrame) -> DataFrame:
 
 
 def land_snapshot(
-    spark: SparkSession, flat: DataFrame, landing_root: str, snapshot_id: int, source: str = "search-pages"
+    spark: SparkSession,
+    flat: DataFrame,
+    landing_root: str,
+    snapshot_id: int,
+    source: str = "search-pages",
+    snapshot_date: dt.date | None = None,
 ) -> str:
     """Write a flat snapshot as ``snapshot_id=S`` under the landing root, then its completion marker.
 
@@ -150,19 +162,31 @@ def land_snapshot(
     if store.exists(f"{name}/_SUCCESS"):
         raise FileExistsError(f"snapshot {snapshot_id} has landed already")
     store.replace(name, flat.drop(SNAPSHOT_ID))
-    write_marker(spark, landing_root, snapshot_id, source)
+    write_marker(spark, landing_root, snapshot_id, source, snapshot_date)
     return path
 
 
+def land_once(
+    spark: SparkSession, flat: DataFrame, landing_root: str, snapshot_id: int, snapshot_date: dt.date | None = None
+) -> None:
+    """Land a snapshot; if its data is complete already, as after a stop, only write the missing marker."""
+    if TableStore(spark, landing_root).exists(f"entities/{SNAPSHOT_ID}={snapshot_id}/_SUCCESS"):
+        write_marker(spark, landing_root, snapshot_id, snapshot_date=snapshot_date)
+    else:
+        land_snapshot(spark, flat, landing_root, snapshot_id, snapshot_date=snapshot_date)
+
+
 def landed_path(landing_root: str, snapshot_id: int) -> str:
     return f"{landing_root.rstrip('/')}/entities/{SNAPSHOT_ID}={snapshot_id}"
 
 
-def write_marker(spark: SparkSession, landing_root: str, snapshot_id: int, source: str = "search-pages") -> None:
-    """Append the completion marker of a landed snapshot (dated by the UTC day of landing)."""
+def write_marker(
+    spark: SparkSession, landing_root: str, snapshot_id: int, source: str = "search-pages", snapshot_date: dt.date | None = None
+) -> None:
+    """Append the completion marker of a landed snapshot (dated by the UTC day of landing unless a date is given)."""
     now = dt.datetime.now(dt.timezone.utc)
     marker = spark.createDataFrame(
-        [(int(snapshot_id), now.date(), landed_path(landing_root, snapshot_id), now, source)], MARKER_SCHEMA
+        [(int(snapshot_id), snapshot_date or now.date(), landed_path(landing_root, snapshot_id), now, source)], MARKER_SCHEMA
     )
     marker.write.mode("append").parquet(f"{landing_root.rstrip('/')}/markers")
 
@@ -174,6 +198,12 @@ def read_landed(spark: SparkSession, landing_root: str) -> DataFrame:
     return landed.withColumn(SNAPSHOT_ID, F.col(SNAPSHOT_ID).cast("bigint")).join(complete, SNAPSHOT_ID, "left_semi")
 
 
+def read_landed_snapshot(spark: SparkSession, landing_root: str, snapshot_id: int) -> DataFrame:
+    """One landed snapshot with the columns it landed with."""
+    rows = spark.read.parquet(landed_path(landing_root, snapshot_id))
+    return rows.select(F.lit(snapshot_id).cast("bigint").alias(SNAPSHOT_ID), *rows.columns)
+
+
 def read_landed_markers(spark: SparkSession, landing_root: str) -> DataFrame:
     return spark.read.schema(MARKER_SCHEMA).parquet(f"{landing_root.rstrip('/')}/markers")
 

@@ -190,6 +190,7 @@ def stream_page_landing(
         # Pages are staged in one folder per extract, and only extracts whose
         # final page is in this batch are looked at, so a batch reads the pages
         # of the extracts it completes rather than every page staged so far.
+        # A batch that runs again stages its pages twice; each page counts once.
         batch.write.mode("append").partitionBy(SNAPSHOT_ID).parquet(staged_path)
         finished = batch.where(F.col("data.search.cursor").isNull()).select(SNAPSHOT_ID).distinct()
         finished_ids = [r[0] for r in finished.orderBy(SNAPSHOT_ID).collect()]
@@ -205,10 +206,7 @@ def stream_page_landing(
             if snapshot_id in landed:
                 continue
             entries = pages.page_entries(staged.where(F.col(SNAPSHOT_ID) == snapshot_id))
-            if store.exists(f"entities/{SNAPSHOT_ID}={snapshot_id}/_SUCCESS"):
-                pages.write_marker(spark, root, snapshot_id)
-                continue
-            pages.land_snapshot(spark, pages.flatten_entries(entries), root, snapshot_id)
+            pages.land_once(spark, pages.flatten_entries(entries), root, snapshot_id)
 
     _run(stream.writeStream.foreachBatch(land), f"{root}/_checkpoint", trigger)
     columns = ["snapshot_id", *tables.ENTITY_HEAD_COLUMNS]
