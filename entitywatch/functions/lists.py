@@ -37,3 +37,8 @@ def code_origin(code: Column) -> Column:
     NULL when the code lacks either mark.
     """
     return F.when(code.rlike(_CODE_WITH_ORIGIN), F.regexp_extract(code, _CODE_WITH_ORIGIN, 1))
+
+
+def code_local_id(code: Column) -> Column:
+    """All text after the ':' that ends the origin; '' when the code has no origin."""
+    return F.regexp_extract(code, r"(?s)^[^#]*#[^:]*:(.*)$", 1)

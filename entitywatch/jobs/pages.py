@@ -11,8 +11,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from entitywatch.jobs.common import DEFAULT_AS_OF
 from entitywatch.operators import metrics
 from entitywatch.operators.cleaning import prepare_entities
+from entitywatch.operators.numbering import with_positions
 from entitywatch.session import run_dir
 from entitywatch.sources import pages, tables
 from entitywatch.sources.tables import SNAPSHOT_ID
@@ -85,6 +87,30 @@ def extract_quality_metrics(
     return metrics.stamp_metrics(metrics.snapshot_metrics(entities), date_key)
 
 
+def stamp_metric_date(
+    spark: SparkSession, tables_dir: str, snapshot_id: int = 13, metric_date: str | None = DEFAULT_AS_OF
+) -> DataFrame:
+    """Measure one extract under a given date before it is landed; None is the UTC day of the run.
+
+    Entries are measured whatever their own dates say, readable or not.
+    """
+    extract = tables.read_search_pages(spark, tables_dir).where(F.col(SNAPSHOT_ID) == snapshot_id)
+    entities = prepare_entities(pages.flatten_entries(pages.page_entries(extract)), on_invalid_date="null")
+    date_key = metric_date or dt.datetime.now(dt.timezone.utc).date().isoformat()
+    return metrics.stamp_metrics(metrics.snapshot_metrics(entities), str(date_key))
+
+
+def order_entities(spark: SparkSession, tables_dir: str, landing_dir: str | None = None) -> DataFrame:
+    """Every extract in ascending order of ids, each row with its ``position``, and landed in that order."""
+    landing = landing_dir or run_dir(spark, "ordered-landing")
+    flat = pages.flatten_entries(pages.page_entries(tables.read_search_pages(spark, tables_dir)))
+    placed = with_positions(flat, [SNAPSHOT_ID], ["id"])
+    for (snapshot,) in placed.select(SNAPSHOT_ID).distinct().orderBy(SNAPSHOT_ID).collect():
+        in_order = placed.where(F.col(SNAPSHOT_ID) == snapshot).orderBy("position")
+        pages.land_snapshot(spark, in_order.drop("position"), landing, snapshot)
+    return placed.select(SNAPSHOT_ID, "position", *flat.columns[1:])
+
+
 def page_entry_checks(spark: SparkSession, tables_dir: str, landing_dir: str | None = None) -> DataFrame:
     """Problems found in page entries; rejected entries go to a quarantine table, the rest are landed.
 

@@ -275,3 +275,30 @@ def snapshot_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
 SNAPSHOT_QUALITY_METRICS_SQL = (
     f"({COUNT_ENTITIES_BY_TYPE_SQL}) union all ({COUNT_ENTITIES_BY_TAG_SQL}) union all ({PROPERTY_UNIQUENESS_SQL})"
 )
+
+
+# Oracle: the three metrics for each source system, NULL for entities without one.
+ORIGIN_QUALITY_METRICS_SQL = f"""
+with d as (select snapshot_id, strftime(min(snapshot_date), '%Y-%m-%d') as Date_Key from snapshot_markers group by snapshot_id),
+e as (select d.Date_Key, {_sql_items("codes")} as codes_, {_sql_items("tags")} as tags_, s.*, row_number() over () as n
+      from entity_snapshots s join d using (snapshot_id)),
+o as (select n, unnest(list_distinct(list_transform(list_filter(codes_, lambda c: regexp_matches(c, '^[^#]*#[^:]*:')),
+                       lambda c: regexp_extract(c, '^[^#]*#([^:]*):', 1)))) as origin from e),
+r as (select o.origin, e.* from e left join o using (n)),
+v as (unpivot (select Date_Key, origin, {_UNPIVOT} from r) on {_UNPIVOT} into name prop value val)
+select Date_Key, origin, entityType, null, null, 'entities.count', count(*)::double from r where entityType is not null group by all
+union all
+select Date_Key, origin, null, null, t, 'entities.count', count(*)::double from (select Date_Key, origin, unnest(tags_) as t from r) group by all
+union all
+select Date_Key, origin, null, case when prop = 'id' then 'Key' else prop end, null, 'properties.uniqueness',
+       count(distinct val)::double / count(val) from v where val is not null group by all
+"""
+
+
+def origin_quality_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three built-in metrics of every dated snapshot for each source system that codes name."""
+    rows = metrics.metrics_by_origin(clean_entities(spark, tables_dir))
+    dated = rows.join(marker_dates(spark, tables_dir).select(SNAPSHOT_ID, "Date_Key"), SNAPSHOT_ID)
+    keys = ["Date_Key", "Origins_Key", *metrics.METRIC_ROW_COLUMNS[:-1]]
+    # where two snapshots share a date, the later one counts
+    return dated.groupBy(*keys).agg(F.max(F.struct(SNAPSHOT_ID, "Value")).getField("Value").alias("Value"))

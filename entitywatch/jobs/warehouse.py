@@ -424,3 +424,26 @@ def dimension_label_conflicts(spark: SparkSession, tables_dir: str, warehouse_di
     return star.label_conflicts(
         {"EntityType": types.withColumnRenamed("EntityType", "label"), "Tag": tags.withColumnRenamed("Tag", "label")}
     )
+
+
+# Oracle: every day of the years that the calendar and the dated tables span.
+DIM_DATE_EXTENDED_SQL = f"""
+with {_CLEAN},
+d as (select unnest([discoveryDate, createdDate, modifiedDate]) as day from c union all
+      select strftime(snapshot_date, '%Y-%m-%d') from snapshot_markers union all select Date_Key from quality_history),
+y as (select least(min(year(try_cast(day as date))), 2020) as a, greatest(max(year(try_cast(day as date))), 2025) as b from d),
+g as (select unnest(generate_series(make_date(a, 1, 1), make_date(b, 12, 31), interval 1 day))::date as day from y)
+select strftime(day, '%Y-%m-%d'), strftime(day, '%d'), strftime(day, '%Y-%m'), strftime(day, '%Y') || '-Q' || quarter(day), strftime(day, '%Y') from g
+"""
+
+
+def dim_date_extended(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The calendar with day and quarter, widened to whole years so that every date of the facts has its row."""
+    entities = prepare_entities(raw_entities(spark, tables_dir))
+    days = (
+        entities.select(F.explode(F.array("discoveryDate", "createdDate", "modifiedDate")).alias("day"))
+        .unionByName(tables.read_markers(spark, tables_dir).select(F.col("snapshot_date").cast("string").alias("day")))
+        .unionByName(tables.read_quality_history(spark, tables_dir).select(F.col("Date_Key").alias("day")))
+    )
+    bounds = star.widened_bounds(star.calendar_bounds(as_of), days)
+    return star.calendar(spark, *bounds, extended=True).select("Key", "Day", "Month", "Quarter", "Year")

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from entitywatch.functions.labels import metric_row_key
+from entitywatch.functions.lists import code_origin
 from entitywatch.operators.cleaning import profiled_columns
 from entitywatch.sources.tables import NOT_PROFILED_COLUMNS, SNAPSHOT_ID
 
@@ -37,9 +38,10 @@ def _null() -> F.Column:
     return F.lit(None).cast("string")
 
 
-def _rows(df: DataFrame, entity_type, prop, tag, metric: str, value) -> DataFrame:
+def _rows(df: DataFrame, entity_type, prop, tag, metric: str, value, *keep: str) -> DataFrame:
     return df.select(
         SNAPSHOT_ID,
+        *keep,
         entity_type.alias("EntityType_Key"),
         prop.alias("Property_Key"),
         tag.alias("Tag_Key"),
@@ -141,6 +143,39 @@ def property_completeness(entities: DataFrame, columns: Sequence[str]) -> DataFr
     return _rows(long, F.col("entityType"), F.col("Property_Key"), _null(), COMPLETENESS_METRIC, share)
 
 
+def metrics_by_origin(entities: DataFrame) -> DataFrame:
+    """The three built-in metrics for each source system that codes name, as metric rows with ``Origins_Key``.
+
+    An entity counts once for each of its origins; one without any belongs to
+    NULL. Rows are counted by their whole set of origins first and copied for
+    each origin only then, when few are left.
+    """
+    named = F.array_sort(F.array_distinct(F.filter(F.transform("codes", code_origin), lambda o: o.isNotNull())))
+    entities = entities.withColumn("__origins", named)
+    origin = F.explode_outer("__origins").alias("Origins_Key")
+
+    def counted(rows: DataFrame, by: str) -> DataFrame:
+        sets = rows.groupBy(SNAPSHOT_ID, "__origins", by).agg(F.count(F.lit(1)).alias("n"))
+        return sets.select(SNAPSHOT_ID, by, "n", origin).groupBy(SNAPSHOT_ID, "Origins_Key", by).agg(F.sum("n").alias("n"))
+
+    types = counted(entities.where(F.col("entityType").isNotNull()), "entityType")
+    tags = counted(exploded_tags(entities, "__origins"), "tag")
+    columns = [c for c in profiled_columns(entities) if c != "__origins"]
+    values = property_values(entities, columns, "__origins").groupBy(SNAPSHOT_ID, "__origins", "Property_Key", "value").agg(F.count(F.lit(1)).alias("n"))
+    values = values.select(SNAPSHOT_ID, "Property_Key", "value", "n", origin)
+    distinct = values.groupBy(SNAPSHOT_ID, "Origins_Key", "Property_Key", "value").agg(F.sum("n").alias("n"))
+    ratios = distinct.groupBy(SNAPSHOT_ID, "Origins_Key", "Property_Key").agg((F.count(F.lit(1)) / F.sum("n")).alias("ratio"))
+
+    def with_origin(rows: DataFrame, *dimensions, metric: str, value: str) -> DataFrame:
+        return _rows(rows, *dimensions, metric, F.col(value), "Origins_Key")
+
+    return (
+        with_origin(types, F.col("entityType"), _null(), _null(), metric=COUNT_METRIC, value="n")
+        .unionByName(with_origin(tags, _null(), _null(), F.col("tag"), metric=COUNT_METRIC, value="n"))
+        .unionByName(with_origin(ratios, _null(), F.col("Property_Key"), _null(), metric=UNIQUENESS_METRIC, value="ratio"))
+    )
+
+
 def snapshot_metrics(
     entities: DataFrame,
     extra: Sequence[MetricFunction] = (),

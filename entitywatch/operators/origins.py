@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from entitywatch.functions.lists import code_origin, parse_list_text
+from entitywatch.functions.lists import code_local_id, code_origin, parse_list_text
 from entitywatch.sources.tables import SNAPSHOT_ID
 
 
@@ -127,3 +127,28 @@ def origins_by_type(raw: DataFrame) -> DataFrame:
         F.count_distinct("id").cast("bigint").alias("entities"),
         F.count_distinct("code").cast("bigint").alias("codes"),
     )
+
+
+def source_records(raw: DataFrame, current_ids: DataFrame, clusters: DataFrame) -> DataFrame:
+    """One row per code with an origin: ``code, origin, local_id, first_seen, last_seen, golden_key``.
+
+    ``golden_key`` is the record that the code's carriers in its last snapshot
+    belong to today: the smallest id of their cluster, or their own; the least
+    of several, NULL if all of them have left. ``current_ids`` has the ``id``s
+    of the latest snapshot, ``clusters`` their ``cluster_id`` where they have
+    duplicates.
+    """
+    carried = code_items(raw, SNAPSHOT_ID, "id").where(F.col("origin").isNotNull())
+    seen = carried.groupBy("code", "origin", "id").agg(F.min(SNAPSHOT_ID).alias("first"), F.max(SNAPSHOT_ID).alias("last"))
+    golden = current_ids.join(clusters.select("id", "cluster_id"), "id", "left").select("id", F.coalesce("cluster_id", "id").alias("golden"))
+    # the carriers of the last snapshot are the greatest rows; among them the smallest record is wanted
+    at = seen.join(golden, "id", "left").groupBy("code", "origin", "last").agg(F.min("first").alias("first"), F.min("golden").alias("golden"))
+    latest = F.max(F.struct("last", "golden"))
+    return at.groupBy("code", "origin").agg(F.min("first").alias("first_seen"), latest.alias("latest")).select(
+        "code",
+        "origin",
+        code_local_id(F.col("code")).alias("local_id"),
+        "first_seen",
+        F.col("latest.last").alias("last_seen"),
+        F.col("latest.golden").alias("golden_key"),
+    )

@@ -68,7 +68,11 @@ def dim_date(spark: SparkSession, as_of: dt.date | str, years_back: int = 5, ext
     (about 365 rows per year). ``extended`` adds ``Day`` (DD) and
     ``Quarter`` (YYYY-Qn).
     """
-    first, last = calendar_bounds(as_of, years_back)
+    return calendar(spark, *calendar_bounds(as_of, years_back), extended)
+
+
+def calendar(spark: SparkSession, first: dt.date, last: dt.date, extended: bool = False) -> DataFrame:
+    """One row per day from ``first`` to ``last``, as in ``dim_date``."""
     days = spark.range(1).select(
         F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 1 DAY"))).alias("d")
     )
@@ -85,6 +89,14 @@ def dim_date(spark: SparkSession, as_of: dt.date | str, years_back: int = 5, ext
     return days.select(*columns)
 
 
+def widened_bounds(bounds: tuple[dt.date, dt.date], days: DataFrame) -> tuple[dt.date, dt.date]:
+    """Calendar bounds stretched to whole years, so that they hold every date of the one column of ``days``."""
+    day = F.try_to_date(F.col(days.columns[0]), "yyyy-MM-dd")
+    least, greatest = days.where(day.isNotNull()).agg(F.year(F.min(day)), F.year(F.max(day))).first()
+    years = [bounds[0].year, bounds[1].year] + ([least, greatest] if least else [])
+    return dt.date(min(years), 1, 1), dt.date(max(years), 12, 31)
+
+
 def metric_rows(history: DataFrame) -> DataFrame:
     """``Key, Metric`` for every distinct metric key of a metric history."""
     keys = history.select(F.col("Metric_Key").alias("Key")).distinct()

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from entitywatch.functions.labels import metric_row_key
+from entitywatch.functions.labels import entity_type_label, metric_row_key
 from entitywatch.operators import metrics
 from entitywatch.operators.cleaning import Transform, latest_snapshot_id, prepare_entities, rows_of_snapshot
 from entitywatch.plans import star
@@ -153,7 +153,7 @@ class Warehouse:
         logged = self.spark.range(1, numPartitions=1).select(
             F.lit(snapshot_id).cast("bigint").alias(SNAPSHOT_ID), F.lit(has_rows).alias("has_rows")
         )
-        logged.write.mode("append").parquet(self.store.path(APPLIED))
+        self.store.append(APPLIED, logged)
 
     # -- whole-warehouse jobs ---------------------------------------------
 
@@ -237,6 +237,74 @@ class Warehouse:
             self.export_csv()
         return self.history()
 
+    def fold_series(self, raw: DataFrame, markers: DataFrame) -> DataFrame:
+        """Fold in every snapshot of the markers in one grouped pass; the tables end as after ``replay``."""
+        dates = snapshot_dates(markers)
+        entities = prepare_entities(raw, self.transforms).join(dates.select(SNAPSHOT_ID), SNAPSHOT_ID, "left_semi")
+        latest = latest_snapshot_id(entities)
+
+        def history() -> None:
+            self.store.upsert(FACT_QUALITY, self._metric_rows(entities, dates), QUALITY_SCHEMA)
+            self._refresh_metric_dim()
+
+        steps = [
+            history,
+            self._merge_calendar,
+            lambda: self.store.merge_dimension(DIM_ENTITY_TYPE, star.entity_type_rows(entities), TYPE_DIM_SCHEMA),
+            lambda: self.store.merge_dimension(DIM_TAG, star.tag_rows(entities), TAG_DIM_SCHEMA),
+        ]
+        if latest is not None:
+            steps.append(lambda: self._replace_current(rows_of_snapshot(entities, latest)))
+        run_concurrently(steps)
+        with_rows = entities.select(SNAPSHOT_ID).distinct().withColumn("has_rows", F.lit(True))
+        applied = dates.select(SNAPSHOT_ID).join(with_rows, SNAPSHOT_ID, "left")
+        self.store.append(APPLIED, applied.select(SNAPSHOT_ID, F.coalesce("has_rows", F.lit(False)).alias("has_rows")))
+        return self.history()
+
+    def withdraw(self, raw: DataFrame, markers: DataFrame, snapshot_id: int) -> DataFrame:
+        """Take one snapshot back out; returns the metric history without its date.
+
+        If the current state is that of this snapshot, it becomes that of the
+        greatest other one with rows. Dimensions keep their members, and the
+        landed rows stay, so the snapshot can be applied again. The log of
+        applied snapshots changes last: a run that stops before can be
+        repeated, and withdrawing twice changes nothing more.
+        """
+        applied = self.table(APPLIED)
+        if applied.where("has_rows").agg(F.max(SNAPSHOT_ID)).first()[0] == snapshot_id:
+            others = prepare_entities(raw.where(F.col(SNAPSHOT_ID) != snapshot_id), self.transforms)
+            self._replace_current(rows_of_snapshot(others, latest_snapshot_id(others)))
+        dates = snapshot_dates(markers.where(F.col(SNAPSHOT_ID) == snapshot_id)).select("Date_Key")
+        self.store.replace(FACT_QUALITY, self.history().join(dates, "Date_Key", "left_anti").select(*QUALITY_SCHEMA.names))
+        self.store.replace(APPLIED, applied.where(F.col(SNAPSHOT_ID) != snapshot_id))
+        return self.history()
+
+    def rename_type(self, old: str, new: str) -> DataFrame:
+        """Give an entity type a new name in facts and dimension; returns the metric history.
+
+        Metric rows of the old type are keyed anew. Where the new type has a
+        row already, counts are added up, and of any other metric the value
+        of the new type stays. The type dimension gains the new type and
+        keeps the old one.
+        """
+        is_old = F.col("EntityType_Key") == F.lit(old)
+        moved = self.history().select(F.coalesce(is_old, F.lit(False)).alias("moved"), *QUALITY_SCHEMA.names)
+        moved = moved.withColumn("EntityType_Key", F.when(F.col("moved"), F.lit(new)).otherwise(F.col("EntityType_Key")))
+        moved = moved.withColumn("Key", F.when(F.col("moved"), star_key()).otherwise(F.col("Key")))
+        kept = F.min_by(F.struct(*QUALITY_SCHEMA.names), "moved").alias("kept")  # False comes before True
+        joined = moved.groupBy("Key").agg(kept, F.sum("Value").alias("total"))
+        value = F.when(F.col("kept.Metric_Key") == metrics.COUNT_METRIC, F.col("total")).otherwise(F.col("kept.Value"))
+        history = joined.select(*[F.col(f"kept.{c}") for c in QUALITY_SCHEMA.names[:-1]], value.alias("Value"))
+
+        fact = self.table(FACT_ENTITIES)
+        renamed = F.when(F.col("entityType") == F.lit(old), F.lit(new)).otherwise(F.col("entityType"))
+        member = self.spark.range(1).select(F.lit(new).alias("Key"), entity_type_label(F.lit(new)).alias("EntityType"))
+        missing = member.join(self.table(DIM_ENTITY_TYPE), "Key", "left_anti")
+        self.store.merge_dimension(DIM_ENTITY_TYPE, missing, TYPE_DIM_SCHEMA)
+        self.store.replace(FACT_ENTITIES, fact.withColumn("entityType", renamed))
+        self.store.replace(FACT_QUALITY, history)
+        return self.history()
+
     # -- export ------------------------------------------------------------
 
     def export_csv(self, tables: Sequence[str] = WAREHOUSE_TABLES) -> DataFrame:
