@@ -12,12 +12,15 @@ lost executor only recomputes one round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from entitywatch.functions.lists import code_local_id, code_origin, parse_list_text
 from entitywatch.sources.tables import SNAPSHOT_ID
 
+#: A hub has more than one in so many of all edges: at most twice as many nodes can be hubs.
+HUB_SHARE = 1000
+
 
 def code_items(raw: DataFrame, *keep: str) -> DataFrame:
     """``*keep, code, origin`` for every non-empty code item (origin NULL when the code has no origin)."""
@@ -66,17 +69,27 @@ def code_star_edges(raw_of_snapshot: DataFrame) -> DataFrame:
     return edges.select(F.col("id").alias("src"), "dst").distinct()
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _with_least(edges: DataFrame, key: str, least: Column, many: int) -> DataFrame:
+    """Edges with ``m``, the ``least`` over all edges of their ``key``.
+
+    The edges of a hub stay where they are: its one row is sent to all tasks,
+    and only edges of nodes with at most ``many`` edges are shuffled.
+    """
+    found = edges.groupBy(key).agg(least.alias("m"), F.count(F.lit(1)).alias("__edges"))
+    hubs = F.broadcast(found.where(F.col("__edges") > many).drop("__edges"))
+    others = found.where(F.col("__edges") <= many).drop("__edges")
+    return edges.join(hubs, key).unionByName(edges.join(hubs, key, "left_anti").join(others, key))
+
+
+def _large_star(edges: DataFrame, many: int) -> DataFrame:
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    least = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m"))
-    out = both.join(least, "src").where(F.col("dst") > F.col("src"))
+    out = _with_least(both, "src", F.least(F.min("dst"), F.col("src")), many).where(F.col("dst") > F.col("src"))
     return out.select(F.col("dst").alias("src"), F.col("m").alias("dst")).where(F.col("src") != F.col("dst")).distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, many: int) -> DataFrame:
     oriented = edges.select(F.greatest("src", "dst").alias("big"), F.least("src", "dst").alias("small"))
-    least = oriented.groupBy("big").agg(F.min("small").alias("m"))
-    joined = oriented.join(least, "big")
+    joined = _with_least(oriented, "big", F.min("small"), many)
     out = joined.select(F.col("small").alias("src"), F.col("m").alias("dst")).unionByName(
         joined.select(F.col("big").alias("src"), F.col("m").alias("dst"))
     )
@@ -99,13 +112,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Alternates large-star and small-star rounds until the edges form stars
     around each component's smallest node. Each round is checkpointed
-    (reliable checkpoint under ``spark.checkpoint.dir``).
+    (reliable checkpoint under ``spark.checkpoint.dir``). A node is a hub when
+    it has more than one in ``HUB_SHARE`` of all edges, so hubs are few.
     """
     current = edges.select(
         F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
     ).where(F.col("src") != F.col("dst")).distinct().checkpoint()
     while not _is_star_forest(current):
-        current = _small_star(_large_star(current)).checkpoint()
+        many = current.count() // HUB_SHARE + HUB_SHARE
+        current = _small_star(_large_star(current, many), many).checkpoint()
     members = current.select(F.col("src").alias("node"), F.col("dst").alias("component"))
     roots = current.select(F.col("dst").alias("node"), F.col("dst").alias("component")).distinct()
     return members.unionByName(roots)
