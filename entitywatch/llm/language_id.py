@@ -9,6 +9,10 @@ statistics stay frozen while scoring, so the cost of a byte depends on the
 context alone, and a whole text costs one table lookup per byte. The language
 with the shortest code for the whole text wins.
 
+A text in a language that was never learned needs many more bits for each byte
+than texts in the language that comes nearest. How many are usual is measured on
+documents that the measuring trees have not learned from.
+
 Texts that are NULL or hold no letter are ``und`` with score 0, as is every
 text when nothing could be learned. Equal code lengths go to the first
 language by name. Repeated rows are all returned.
@@ -24,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from entitywatch.llm.batches import map_rows
+from entitywatch.llm.batches import map_rows, record_batch
 
 UNDETERMINED = "und"
 #: Bytes of the longest context.
@@ -33,6 +37,10 @@ ORDER = 3
 TRAINING_DOCUMENTS, TRAINING_BYTES = 250, 20_000
 #: Bytes scored at a time.
 BLOCK = 1 << 16
+#: A text is foreign beyond this multiple of the longest usual code, plus some bits that short texts may need.
+FOREIGN, SHORT_TEXT_BITS = 1.3, 100.0
+#: Bits for each byte that are usual in any learned language, however alike its few texts are.
+USUAL_BITS = 4.0
 
 
 @dataclass
@@ -132,34 +140,62 @@ def training_texts(labelled: DataFrame) -> list[tuple[str, bytes]]:
     return sorted((r["lang"], r["part"].encode()[:TRAINING_BYTES]) for r in parts.collect())
 
 
-def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
-    """``doc_id, lang_pred, score`` for every document of ``docs``.
+def usual_code_lengths(sample: list[tuple[str, bytes]], languages: list[str]) -> np.ndarray:
+    """For each language, the most bits a byte that one of its texts needs, told by trees that have not seen the text."""
+    longest = np.full(len(languages), USUAL_BITS)
+    for half in (0, 1):
+        known, others = sample[half::2], sample[1 - half :: 2]
+        trees = learn(known) if known else None
+        for language, text in others:
+            if trees and language in trees.languages:
+                bits = trees.code_lengths(np.frombuffer(text, np.uint8))[trees.languages.index(language)] - SHORT_TEXT_BITS
+                at = languages.index(language)
+                longest[at] = max(longest[at], bits / len(text))
+    return longest
 
-    ``labelled`` has ``doc_id, text, lang`` and is all that is learned from.
-    A ``doc_id`` may be of any type; it is handed on as it is.
-    ``score`` is the posterior probability of the language.
+
+def told_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame | None:
+    """Whole rows of ``docs`` in ``row``, with ``lang_pred, score`` and ``foreign``; None if nothing can be learned.
+
+    ``foreign`` tells that the text is in none of the learned languages, or has
+    no letter. Rows pass through as they are, so none has to be looked up.
     """
     sample = training_texts(labelled)
-    spark = docs.sparkSession
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    has_letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letters")
     if not sample:
-        return docs.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
-    trees = spark.sparkContext.broadcast(learn(sample))
+        return None
+    trees = learn(sample)
+    model = docs.sparkSession.sparkContext.broadcast((trees, usual_code_lengths(sample, trees.languages)))
 
     def scored(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-        model = trees.value
+        trees, usual = model.value
         for batch in batches:
             found = []
-            texts = batch.column("text").cast(pa.binary())
+            texts = batch.column("row").field("text")
             for i, letters in enumerate(batch.column("has_letters").to_pylist()):
                 if not letters:
-                    found.append((UNDETERMINED, 0.0))
+                    found.append((UNDETERMINED, 0.0, True))
                     continue
-                lengths = model.code_lengths(np.frombuffer(texts[i].as_buffer(), np.uint8))
+                text = np.frombuffer(texts[i].as_buffer(), np.uint8)
+                lengths = trees.code_lengths(text)
                 best = int(lengths.argmin())
-                found.append((model.languages[best], float(1 / np.exp2(lengths[best] - lengths).sum())))
-            columns = [batch.column(0).cast(schema.types[0]), *([f[k] for f in found] for k in (0, 1))]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, schema.types)], schema=schema)
+                foreign = lengths[best] > FOREIGN * usual[best] * len(text) + SHORT_TEXT_BITS
+                found.append((trees.languages[best], float(1 / np.exp2(lengths[best] - lengths).sum()), bool(foreign)))
+            told = record_batch(found, pa.schema(list(schema)[1:]))
+            yield pa.RecordBatch.from_arrays([batch.column("row").cast(schema.types[0]), *told.columns], schema=schema)
 
-    return map_rows(docs.select("doc_id", "text", has_letters), scored, f"doc_id {id_type}, lang_pred string, score double")
+    has_letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letters")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), has_letters)
+    row_type = rows.schema["row"].dataType.simpleString()
+    return map_rows(rows, scored, f"row {row_type}, lang_pred string, score double, foreign boolean")
+
+
+def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
+    """``doc_id, lang_pred, score`` for every document of ``docs``.
+
+    ``labelled`` has ``doc_id, text, lang`` and is all that is learned from.
+    ``score`` is the posterior probability of the language.
+    """
+    told = told_languages(docs.select("doc_id", "text"), labelled)
+    if told is None:
+        return docs.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+    return told.select("row.doc_id", "lang_pred", "score")

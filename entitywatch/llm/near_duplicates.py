@@ -42,18 +42,22 @@ from entitywatch.session import run_dir
 BAND_ROWS = 5
 #: Chance to miss a link at the threshold.
 MISS = 1e-6
-#: Members of a signature group, and documents of a cluster, that one task compares at a time.
-SIGNATURE_BLOCK, TEXT_BLOCK = 20_000, 2_000
-#: Word hashes that a task remembers.
-REMEMBERED_WORDS = 400_000
+#: Members of a signature group, and documents of a cluster and bytes of their texts, that one task compares at a time.
+SIGNATURE_BLOCK, TEXT_BLOCK, TEXT_BYTES = 20_000, 2_000, 16 << 20
+#: Bytes of words that a task remembers with their hashes, and the bytes that each entry has besides.
+REMEMBERED_BYTES, ENTRY_BYTES = 50_000_000, 150
 
 
 class WordHashes(dict):
     """64-bit hashes of words, remembered."""
 
+    held = 0
+
     def __missing__(self, word: bytes) -> int:
-        if len(self) > REMEMBERED_WORDS:
+        self.held += len(word) + ENTRY_BYTES
+        if self.held > REMEMBERED_BYTES:
             self.clear()
+            self.held = 0
         self[word] = found = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
         return found
 
@@ -125,9 +129,9 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
         yield rows
 
 
-def _in_blocks(members: DataFrame, group: Column, count: Column, limit: int, node: str, value: str) -> DataFrame:
-    """Members dealt so that any two of a group meet in some task, at most twice ``limit`` at a time."""
-    blocks = F.ceil(count / F.lit(limit)).cast("int")
+def _in_blocks(members: DataFrame, group: Column, blocks: Column, node: str, value: str) -> DataFrame:
+    """Members dealt into ``blocks`` of their group, so that every two blocks meet in some task."""
+    blocks = F.ceil(blocks).cast("int")
     own = F.pmod(F.xxhash64(node), blocks).cast("int")
     dealt = members.select(
         group.alias("group"), own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"), node, value
@@ -226,16 +230,18 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     meeting = placed.join(shared, "band").join(chosen.select("node", "signature"), "node")
     deviation = math.sqrt(threshold * (1 - threshold) / (bands_for(threshold) * BAND_ROWS))
     likely = map_rows(
-        _in_blocks(meeting, F.col("band"), F.col("members"), SIGNATURE_BLOCK, "node", "signature"),
+        _in_blocks(meeting, F.col("band"), F.col("members") / SIGNATURE_BLOCK, "node", "signature"),
         _alike_signatures(threshold - 6 * deviation),
         edge,
     )
 
     clusters = connected_components(likely)
-    clusters = clusters.join(clusters.groupBy("component").agg(F.count(F.lit(1)).alias("members")), "component")
+    sizes = docs.select(F.col("doc_id").alias("node"), F.octet_length("text").alias("bytes")).join(clusters, "node")
+    blocks = F.greatest(F.count(F.lit(1)) / TEXT_BLOCK, F.sum("bytes") / TEXT_BYTES)
+    clusters = clusters.join(sizes.groupBy("component").agg(blocks.alias("blocks")), "component")
     texts = docs.select(F.col("doc_id").alias("node"), "text").where("text is not null").join(clusters, "node")
     confirmed = map_rows(
-        _in_blocks(texts, F.col("component"), F.col("members"), TEXT_BLOCK, "node", "text"), _alike_sets(size, percent), edge
+        _in_blocks(texts, F.col("component"), F.col("blocks"), "node", "text"), _alike_sets(size, percent), edge
     )
     groups = connected_components(confirmed)
 

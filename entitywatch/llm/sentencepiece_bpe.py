@@ -31,8 +31,8 @@ from entitywatch.llm.batches import map_rows, record_batch
 
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
-#: Words that a task remembers before it starts to collect them anew.
-REMEMBERED_WORDS = 600_000
+#: Bytes of words and ids that a task remembers before it starts to collect them anew, and the bytes that each entry has besides.
+REMEMBERED_BYTES, ENTRY_BYTES = 100_000_000, 200
 #: More than the characters of any word.
 PLACES = 1 << 40
 
@@ -62,6 +62,7 @@ class MergeEncoder(dict):
         self.unknown = library.unk_id()
         self.unchecked: list[tuple[str, list[int]]] = []
         self.changed: dict[str, str] = {}
+        self.held = 0
 
     def merge(self, word: str) -> list[str]:
         """The pieces of a word, by merging the best-scored adjacent pair until none is left.
@@ -126,6 +127,7 @@ class MergeEncoder(dict):
         if (decoded := self.decode(ids)[1:]) != word:
             self.changed[word] = decoded
         self[word] = found = ",".join(map(str, ids))
+        self.held += len(word) + len(found) + ENTRY_BYTES
         return found
 
     def check(self) -> None:
@@ -135,9 +137,10 @@ class MergeEncoder(dict):
             if word and ids != expected:  # a lone space mark has no text of its own
                 raise ValueError(f"the library encodes {word!r} as {expected}, not as {ids}")
         self.unchecked.clear()
-        if len(self) > REMEMBERED_WORDS:
+        if self.held > REMEMBERED_BYTES:
             self.clear()
             self.changed.clear()
+            self.held = 0
 
     def encode_text(self, text: str) -> tuple[str, str]:
         """Ids of a whole text, comma-separated, and the text they decode to."""

@@ -44,3 +44,11 @@ def test_rows_are_dropped_one_by_one(filtered):
 def test_unlabelled_texts_stay(spark):
     docs = spark.createDataFrame([(1, "some words", None), (2, "12 34", None), (3, None, None)], "doc_id bigint, text string, lang string")
     assert [r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, "").collect()] == [1]
+
+
+def test_languages_that_were_never_learned_go(spark):
+    english = ["the cat sat on the mat and looked at the bird in the garden", "a bird sang in the tree while the cat was on the mat"]
+    foreign = ["Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. " * 5, "Все люди рождаются свободными и равными в своем достоинстве и правах. " * 3]
+    rows = [(i, english[i % 2] + f" number {i}", "en") for i in range(20)] + [(20 + i, text, None) for i, text in enumerate(foreign)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    assert sorted(r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, "").collect()) == list(range(20))
