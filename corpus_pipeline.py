@@ -51,14 +51,12 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without any letter: no language can be told for them. Adds the rows' keys.
+    """Drop documents in none of the languages that labelled documents are in, and those without a letter.
 
-    Without labelled documents no language is known, and texts with letters stay.
+    Without labelled documents no language is known, and all texts with letters stay. Adds the rows' keys.
     """
-    whole = docs.select(F.struct(*docs.columns).alias("doc_id"), "text")  # rows pass through whole, so none is looked up by id
-    found = language_id.identify_languages(whole, docs)
-    told = F.col("lang_pred") != language_id.UNDETERMINED
-    kept = found.where(told | F.col("doc_id.text").rlike(r"\p{L}")).select("doc_id.*")
+    told = language_id.told_languages(docs, docs)
+    kept = docs.where(F.col("text").rlike(r"\p{L}")) if told is None else told.where(~F.col("foreign")).select("row.*")
     return kept.withColumn(ROW_KEY, _new_keys(F.col("doc_id"), docs.schema["doc_id"].dataType))
 
 
