@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from entitywatch.llm.batches import bounded_sample, map_rows, record_batch
+from entitywatch.llm.spans import TakenPlaces
 
 KINDS = ("email", "ip", "card", "phone")
 Span = tuple[str, int, int]
@@ -214,12 +215,12 @@ def train(docs: DataFrame) -> Scorer:
 
 def all_spans(text: str, fixed: list[Span], scorer: Scorer) -> list[Span]:
     """The fixed spans and the accepted proposals, best first where these overlap."""
-    taken = list(fixed)
+    found, taken = list(fixed), TakenPlaces((start, end) for _, start, end in fixed)
     scored = ((scorer.score(describe(text, s)), s) for s in proposals(text))
     for score, span in sorted(scored, key=lambda x: (-x[0], x[1])):
-        if score >= scorer.threshold and not any(start < span[2] and span[1] < end for _, start, end in taken):
-            taken.append(span)
-    return sorted(taken, key=lambda s: (KINDS.index(s[0]), *s[1:]))
+        if score >= scorer.threshold and taken.take(*span[1:]):
+            found.append(span)
+    return sorted(found, key=lambda s: (KINDS.index(s[0]), *s[1:]))
 
 
 def _searcher(scorer: Scorer) -> Callable:

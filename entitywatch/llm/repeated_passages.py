@@ -31,6 +31,8 @@ LEAST, LARGEST = 16, 128
 CUT_BITS = np.uint32(0b11111 << 11)
 #: A chunk is common when it makes up more than one in so many of all chunks; no more than that can be.
 COMMON = 1000
+#: Words of a chunk are counted by the white space in it.
+WHITE_SPACE = b" \t\n\r\v\f"
 #: Bytes hashed at a time.
 BLOCK = 1 << 16
 #: One random number for each byte value, derived from the byte.
@@ -74,7 +76,7 @@ def _chunked(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[p
             start = 0
             for number, end in enumerate(chunk_ends(np.frombuffer(text, np.uint8))):
                 chunk = text[start:end]
-                rows.append((hashlib.md5(chunk, usedforsecurity=False).digest(), doc_id, number, start, end, chunk.count(b" ") + chunk.count(b"\n")))
+                rows.append((hashlib.md5(chunk, usedforsecurity=False).digest(), doc_id, number, start, end, len(chunk) - len(chunk.translate(None, WHITE_SPACE))))
                 start = end
             if len(rows) > 20_000:
                 yield record_batch(rows, schema)

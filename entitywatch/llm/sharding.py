@@ -25,7 +25,7 @@ def rendezvous_shard(key: Column, weights: Sequence[float]) -> Column:
         raise ValueError("every shard needs a positive weight")
     scores = []
     for shard, weight in enumerate(weights):
-        uniform = (F.shiftrightunsigned(F.xxhash64(key.cast("string"), F.lit(shard)), 11) + 0.5) / F.lit(float(2**53))
+        uniform = (F.shiftrightunsigned(F.xxhash64(key.cast("string"), F.lit(shard)), 12) + 0.5) / F.lit(float(2**52))
         scores.append(F.struct((F.lit(-float(weight)) / F.ln(uniform)).alias("score"), F.lit(shard).alias("shard")))
     return (F.greatest(*scores) if len(scores) > 1 else scores[0])["shard"]
 

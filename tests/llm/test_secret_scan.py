@@ -47,7 +47,8 @@ def test_other_secrets_are_tagged_and_plain_numbers_left(spark, tables_dir):
     find = lambda text: [text[s:e] for _, s, e in secret_scan.tagged_spans(text, tagger)]
     assert find("we set pwd = 9f3ab27cd05e81b46a then left") == ["9f3ab27cd05e81b46a"]
     assert find("with credentials 7c1de0934ab85f26d1 for all") == ["7c1de0934ab85f26d1"]
-    for text in ("in 2019 about 1,234 of them", "mail jo.42@mail8.example.com today", "call +1 (415) 555-0134 now", "no digits here", "at 10.1.2.3 since 4111111111111111"):
+    assert find("we set pwd = CorrectHorseBattery then left") == ["CorrectHorseBattery"]
+    for text in ("note: the rest follows", "Remember: Nothing is lost", "the key point is this", "in 2019 about 1,234 of them", "mail jo.42@mail8.example.com today", "call +1 (415) 555-0134 now", "no digits here", "at 10.1.2.3 since 4111111111111111"):
         assert find(text) == []
 
 
