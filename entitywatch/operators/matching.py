@@ -3,7 +3,9 @@
 Blocking: entities are grouped by a normalized email, by normalized name
 within a type, and by phone digits, and again by email with last name, email
 with name, and phone with last name, so that real duplicates behind a shared
-placeholder meet each other. Each member of a block is paired with
+placeholder meet each other. For names that differ in one letter there are
+blocks of email or phone with the name less any one of its letters. Each member
+of a block is paired with
 the block's anchor (its smallest id) rather than with every other member,
 so the pairs grow linearly with the entities even when one block (a
 placeholder email) holds a large share of them; chains through anchors
@@ -60,6 +62,15 @@ def candidate_pairs(features: DataFrame) -> DataFrame:
         block("phone", phone),
         block("phone", phone, last),
     )
+    letters = F.sequence(F.lit(1), F.greatest(F.length(name), F.lit(1)))
+
+    def nearly_named(kind: str, part: Column) -> Column:
+        """A block for the name without each of its letters, which names that differ in one letter share."""
+        shorter = F.transform(letters, lambda i: F.concat(F.substring(name, F.lit(1), i - 1), F.substring(name, i + 1, F.length(name))))
+        each = F.transform(F.array_distinct(shorter), lambda s: block(kind, part, s, F.lit("less")))
+        return F.when(part.isNotNull() & name.isNotNull(), each).otherwise(F.array().cast("array<struct<kind:string,block:string>>"))
+
+    kinds = F.concat(kinds, nearly_named("email", email), nearly_named("phone", phone))
     blocks = features.select("id", F.explode(kinds).alias("b")).select("id", "b.kind", "b.block")
     blocks = blocks.where(F.col("block").isNotNull()).distinct()
     anchors = blocks.groupBy("kind", "block").agg(F.min("id").alias("anchor"))

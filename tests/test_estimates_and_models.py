@@ -164,6 +164,7 @@ def test_match_candidates_against_python_blocks(spark, tables_dir):
         last = next((v.strip().lower() for v in (r.user_lastName, r.person_lastName) if isinstance(v, str) and v.strip()), None)
         keys = [("email", email), ("email", email and last and (email, last)), ("email", email and name and (email, name, "")),
                 ("name", name and (r.entityType or "", name)), ("phone", phone), ("phone", phone and last and (phone, last))]
+        keys += [(kind, value and (value, name[:i] + name[i + 1 :], "less")) for kind, value in (("email", email), ("phone", phone)) for i in range(len(name))]
         for kind, block in keys:
             if block:
                 blocks.setdefault((kind, block), set()).add(r.id)
@@ -176,6 +177,19 @@ def test_match_candidates_against_python_blocks(spark, tables_dir):
     assert got == want
 
 
+def test_nearly_equal_names_meet_behind_a_placeholder(spark):
+    # Made-up contacts that all carry one placeholder email; two of them are one person.
+    from entitywatch.operators.matching import candidate_pairs
+
+    names = ["ann lee", "jon smith", "john smith", "mary smith", "jan smit"]
+    features = spark.createDataFrame(
+        [(f"e{i}", "/Person", name, "unknown@placeholder.invalid", None, name.split()[1]) for i, name in enumerate(names)],
+        "id string, entityType string, name_key string, email_key string, phone_key string, last_key string",
+    )
+    pairs = {(r.id_a, r.id_b) for r in candidate_pairs(features).collect()}
+    assert ("e1", "e2") in pairs and ("e2", "e4") not in pairs
+
+
 def test_custom_metric_rows_join_history_and_dimension(spark, tables_dir, scratch_dir):
     dim = {r.Key: r.Metric for r in warehouse.custom_metric(spark, tables_dir, warehouse_dir=scratch_dir).collect()}
     assert dim["properties.completeness"] == "Properties Completeness"
