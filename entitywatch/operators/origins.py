@@ -98,8 +98,8 @@ def _small_star(edges: DataFrame, many: int) -> DataFrame:
 
 def _is_star_forest(edges: DataFrame) -> bool:
     """True when every node has a single parent and no parent has a parent of its own."""
-    parents = edges.groupBy("src").agg(F.count_distinct("dst").alias("n"))
-    if parents.where(F.col("n") > 1).limit(1).count():
+    parents = edges.groupBy("src").agg(F.min("dst").alias("least"), F.max("dst").alias("greatest"))
+    if not parents.where("least < greatest").isEmpty():
         return False
     chained = edges.select(F.col("dst").alias("node")).distinct().join(
         edges.select(F.col("src").alias("node")), "node", "left_semi"
@@ -167,3 +167,15 @@ def source_records(raw: DataFrame, current_ids: DataFrame, clusters: DataFrame)
         F.col("latest.last").alias("last_seen"),
         F.col("latest.golden").alias("golden_key"),
     )
+
+
+def deleted_ids(raw: DataFrame, current_ids: DataFrame) -> DataFrame:
+    """``id`` of every entity that was deleted: no id of its group is among the ``current_ids``.
+
+    A group is made up of ids that ever carried the same code, directly or
+    through others; ids of a group that lives on were merged, not deleted.
+    """
+    groups = connected_components(code_star_edges(raw)).select(F.col("node").alias("id"), F.col("component").alias("group"))
+    ids = raw.select("id").distinct().join(groups, "id", "left").select("id", F.coalesce("group", "id").alias("group"))
+    alive = ids.join(current_ids, "id", "left_semi").select("group").distinct()
+    return ids.join(alive, "group", "left_anti").select("id")
