@@ -16,6 +16,8 @@ that wrote it has succeeded, so repeated and lost tasks do no harm. Archives
 lie in a folder that every executor reaches; Arrow's file systems read and
 write it. NULL pages are empty payloads, NULL URLs sort first, and a page id
 that comes with several pages keeps a record for each.
+
+An empty table gives no rows. Further columns of the input are ignored, whatever their names.
 """
 
 from __future__ import annotations

@@ -13,6 +13,8 @@ small row per document are shuffled.
 
 NULL and empty texts have no words and are never hit. NULL item ids are
 ignored. Rows that repeat both id and text give one result row.
+
+An empty table gives no rows. Further columns of the input are ignored, whatever their names.
 """
 
 from __future__ import annotations

@@ -14,6 +14,8 @@ of earlier keys are complete.
 Texts are equal when they agree after white space is deleted; NULL counts as
 empty. Of equal texts, the row with the most characters stays, then the
 smallest id; NULL ids come last. Repeated rows all count and share the kept id.
+
+An empty table gives no rows. Further columns of the input are ignored, whatever their names.
 """
 
 from __future__ import annotations

@@ -16,6 +16,8 @@ documents that the measuring trees have not learned from.
 Texts that are NULL or hold no letter are ``und`` with score 0, as is every
 text when nothing could be learned. Equal code lengths go to the first
 language by name. Repeated rows are all returned.
+
+An empty table gives no rows. Further columns of the input are ignored, whatever their names.
 """
 
 from __future__ import annotations

@@ -13,14 +13,17 @@ are the connected components of all links.
    confirmed on the full sets, read again from the texts.
 
 Comparing never lists the pairs of a group: it walks the group, comparing
-each newly reached member only with those not reached yet, and returns a
-spanning tree. A group too large for one task is cut into blocks, and every
-two blocks are compared by a task of their own, so no link is lost.
+each newly reached member only with those not reached yet, and ties all
+members to the smallest one. A group too large for one task is cut into
+blocks, and every two blocks are compared by a task of their own, so no link
+is lost.
 
 Words are split at ASCII white space, A-Z in lower case. A text with fewer
 words than ``size`` is one shingle; one without words is linked with nothing.
 Rows that share a doc_id count as one document. NULL ids can only join the
 group of an equal set.
+
+An empty table gives no rows. Further columns of the input are ignored, whatever their names.
 """
 
 from __future__ import annotations
@@ -98,20 +101,21 @@ def signature(shingles: np.ndarray, coordinates: int) -> np.ndarray:
 
 
 def spanning_links(members: list, alike: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple]:
-    """Links that span every connected group of ``members``.
+    """Pairs of the smallest member of every connected group with each of the others.
 
     ``alike(i, others)`` tells which of the positions ``others`` are linked to
     position ``i``. Each member is compared only with members not reached yet.
     """
     links, left = [], np.arange(len(members))
     while len(left):
-        reached, left = [int(left[0])], left[1:]
+        group, reached, left = [int(left[0])], [int(left[0])], left[1:]
         while reached and len(left):
-            i = reached.pop()
-            linked = alike(i, left)
-            links.extend((members[i], members[j]) for j in left[linked].tolist())
+            linked = alike(reached.pop(), left)
+            group.extend(left[linked].tolist())
             reached.extend(left[linked].tolist())
             left = left[~linked]
+        least = min(members[i] for i in group)
+        links.extend((least, members[i]) for i in group if members[i] != least)
     return links
 
 

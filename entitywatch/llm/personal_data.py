@@ -13,6 +13,8 @@ dates and plain numbers. Proposals that are already spelled like rewritten data
 may well be personal data, so nothing is learned or calibrated from them.
 
 NULL counts as the empty text, which holds nothing. Repeated rows are all returned.
+
+An empty table gives no rows. Further columns of the input are ignored, whatever their names.
 """
 
 from __future__ import annotations

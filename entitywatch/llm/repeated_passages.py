@@ -11,6 +11,8 @@ A passage of more than ``2 * min_words`` words is found although the chunks at
 its ends may reach over them. NULL and empty texts have no chunks; text that
 repeats only inside one document is not reported. Rows that share a doc_id
 count as one document; rows without one are ignored.
+
+An empty table gives no rows. Further columns of the input are ignored, whatever their names.
 """
 
 from __future__ import annotations

@@ -12,6 +12,8 @@ Arrow batch is checked against the ``sentencepiece`` library, in one call per
 batch; a difference stops the job with an error.
 
 NULL counts as the empty text, which has no ids. Repeated rows are all returned.
+
+An empty table gives no rows. Further columns of the input are ignored, whatever their names.
 """
 
 from __future__ import annotations

@@ -6,6 +6,8 @@ records into the new shard, and removing one only spreads its own records.
 
 NULL keys hash like any other value, so they share one shard. A NULL text
 counts as empty. Repeated rows are all kept, each with a slot of its own.
+
+An empty table gives no rows. Further columns of the input are ignored, whatever their names.
 """
 
 from __future__ import annotations
