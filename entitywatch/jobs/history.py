@@ -368,3 +368,8 @@ j as (select coalesce(cur.snapshot_id, pre.snapshot_id) as snapshot_id, coalesce
       from cur full join pre on cur.snapshot_id = pre.snapshot_id and cur.tag = pre.tag)
 select d.Date_Key, tag, previous, current, current - previous from j join d using (snapshot_id)
 """
+
+
+def explain_metric_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why each quality metric moved between two snapshots: entities that left, were edited, or are new."""
+    return changes.explained_metric_changes(prepare_entities(raw_entities(spark, tables_dir)))

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from entitywatch.functions.lists import parse_list_text
+from entitywatch.operators import metrics
 from entitywatch.operators.origins import code_items
 from entitywatch.plans.snapshots import previous_nonempty
 from entitywatch.sources.tables import SNAPSHOT_ID
@@ -268,3 +269,32 @@ def duplicate_ids(raw: DataFrame) -> DataFrame:
         F.sum("__n").cast("bigint").alias("copies"), F.count(F.lit(1)).cast("bigint").alias("versions")
     )
     return per_id.where(F.col("copies") > 1)
+
+
+def explained_metric_changes(entities: DataFrame) -> DataFrame:
+    """Every metric series between two snapshots in steps: entities that left, were edited, or are new.
+
+    For each non-empty snapshot with one before it, four sets of rows are
+    measured: ``previous``; ``after_removals``, those of them whose id is
+    still there; ``after_edits``, today's rows of these ids; and ``current``.
+    All sets go through the metrics at once, each under a number of its own.
+    A count that a set lacks is 0, a missing uniqueness NULL.
+    """
+    steps = ["previous", "after_removals", "after_edits", "current"]
+    pairs = previous_nonempty(entities).where(F.col("previous_id").isNotNull()).withColumnRenamed(SNAPSHOT_ID, "target")
+    ids = entities.select(F.col(SNAPSHOT_ID).alias("other"), F.col("Key").alias("other_key"), F.lit(True).alias("stayed")).distinct()
+
+    def measured(side: str, other: str, always: int, if_stayed: int) -> DataFrame:
+        """Rows of the ``side`` snapshot of each pair, once for each of the sets that they belong to."""
+        rows = entities.join(F.broadcast(pairs), entities[SNAPSHOT_ID] == pairs[side])
+        rows = rows.join(ids, (F.col(other) == F.col("other")) & (F.col("Key") == F.col("other_key")), "left")
+        sets = F.when(F.col("stayed"), F.array(F.lit(always), F.lit(if_stayed))).otherwise(F.array(F.lit(always)))
+        numbered = rows.withColumn("__set", F.explode(sets)).withColumn(SNAPSHOT_ID, F.col("target") * len(steps) + F.col("__set"))
+        return numbered.select(*entities.columns)
+
+    rows = metrics.snapshot_metrics(measured("previous_id", "target", 0, 1).unionByName(measured("target", "previous_id", 3, 2)))
+    series = metrics.METRIC_ROW_COLUMNS[:-1]
+    absent = F.when(F.col("Metric_Key") == metrics.COUNT_METRIC, F.lit(0.0))
+    values = [F.max(F.when(F.col(SNAPSHOT_ID) % len(steps) == k, F.col("Value"))).alias(step) for k, step in enumerate(steps)]
+    found = rows.groupBy(F.floor(F.col(SNAPSHOT_ID) / len(steps)).alias("target"), *series).agg(*values)
+    return found.select(F.col("target").alias(SNAPSHOT_ID), *series, *[F.coalesce(F.col(step), absent).alias(step) for step in steps])
