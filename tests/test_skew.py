@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import functions as F
 
 from entitywatch.operators import matching, origins
@@ -19,7 +21,7 @@ def test_hot_email_block_pairs_each_member_with_its_anchor(spark):
     # Made-up contacts: a third share one placeholder email, the rest have their own. Two of the third are one person.
     ids = _ids(N)
     rows = [
-        (i, "/Person", f"name {k}", "unknown@placeholder.invalid" if k < HOT else f"p{k}@mail.example", None,
+        (i, "/Person", hashlib.sha256(str(k).encode()).hexdigest(), "unknown@placeholder.invalid" if k < HOT else f"p{k}@mail.example", None,
          "roe" if k in (5, 9) else None)
         for k, i in enumerate(ids)
     ]
