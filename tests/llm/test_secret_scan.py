@@ -71,6 +71,37 @@ def test_decoding_and_slopes_against_all_taggings():
     assert np.allclose(slope, features.T @ np.eye(3)[[0, 1, 2, 0]] - expected)
 
 
+def test_every_token_is_in_the_chain():
+    """Tags of whole texts against one Viterbi path over all tokens, with made-up weights."""
+    draw = np.random.default_rng(4)
+    texts = ["so the word is open sesame then", "a - b", "x", "", "pwd : opensesame now , Key= Abc12 " * 20]
+    tagged = 0
+    for _ in range(50):
+        tagger = secret_scan.SecretTagger()
+        tagger.weights, tagger.steps = draw.normal(size=tagger.weights.shape), draw.normal(size=(3, 3))
+        tagger.prepare()
+        for text in filter(None, texts):
+            features = secret_scan.token_features(text, secret_scan.Words())
+            assert len(features) == len(text.split())
+            assert tagger.tag(features).tolist() == tagger.decode(secret_scan.as_matrix(features))
+            tagged += tagger.tag(features).any()
+    assert tagged > 20
+
+
+def test_a_secret_like_a_word_of_prose(spark, tables_dir):
+    tagger = secret_scan.train(queries.read_table(spark, tables_dir, "documents"))
+    text = "we set pwd = opensesame then left"  # made up for the test
+    assert [text[s:e] for _, s, e in secret_scan.tagged_spans(text, tagger)] == ["opensesame"]
+
+
+def test_plain_words_are_described_like_all_others():
+    """Plain words take a short way; their letters are told apart as in all other words."""
+    for word in ("the", "Thound", "éaiquement", "beef", "Face", "aaaaaa", "incomprehensible"):
+        plain, number = secret_scan.describe(word), secret_scan.describe(word + "1")
+        assert plain & 1 and plain >> secret_scan.NO_DIGIT & 1 and not number >> secret_scan.NO_DIGIT & 1
+        assert plain >> 5 & 1 == word.islower() and plain >> 7 & 1 == (not word.islower())
+
+
 def test_odd_rows(odd_docs):
     rows = secret_scan.find_secrets(odd_docs).collect()
     assert len(rows) == odd_docs.count() and all(r["spans"] == [] for r in rows)
