@@ -1,4 +1,4 @@
-"""What the operators that run Python inside tasks share: Arrow batches in and out, and bounded samples."""
+"""What the operators that run Python inside tasks share: Arrow batches in and out."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -24,13 +23,3 @@ def map_rows(
     returned = StructType.fromDDL(schema)
     arrow = to_arrow_schema(returned)
     return rows.mapInArrow(lambda batches: function(batches, arrow), returned)
-
-
-def bounded_sample(docs: DataFrame, size: int) -> DataFrame:
-    """About ``size`` rows, twice as many at most, drawn by a hash of ``doc_id`` and ``text``.
-
-    Rows are counted first, so each task returns only its share of the sample.
-    """
-    share = min(1.0, size / max(1, docs.count()))
-    drawn = F.pmod(F.xxhash64("doc_id", "text", F.lit("sample")), F.lit(1 << 40)) < F.lit(int(share * (1 << 40)))
-    return docs.where(drawn).limit(2 * size)

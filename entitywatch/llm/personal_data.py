@@ -7,10 +7,12 @@ gradient-boosted trees on the span's format and the characters around it. A
 proposal becomes a span above a threshold that is calibrated on documents the
 trees have not seen, and only where no fixed span lies.
 
-The trees learn from a bounded sample of documents: their fixed spans, the
-same data in other spellings, and proposals that are something else, such as
-dates and plain numbers. Proposals that are already spelled like rewritten data
-may well be personal data, so nothing is learned or calibrated from them.
+The trees learn from three quarters of all documents and the threshold from the
+others: their fixed spans, the same data in other spellings, and proposals that
+are something else, such as dates and plain numbers. Equal descriptions are
+counted together first, so the trees see each once, with its weight. Proposals
+that are already spelled like rewritten data may well be personal data, so
+nothing is learned or calibrated from them.
 
 NULL counts as the empty text, which holds nothing. Repeated rows are all returned.
 
@@ -20,6 +22,7 @@ An empty table gives no rows. Further columns of the input are ignored, whatever
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -28,8 +31,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from entitywatch.llm.batches import bounded_sample, map_rows, record_batch
+from entitywatch.llm.batches import map_rows, record_batch
 from entitywatch.llm.spans import TakenPlaces
+from entitywatch.session import run_dir
 
 KINDS = ("email", "ip", "card", "phone")
 Span = tuple[str, int, int]
@@ -51,8 +55,8 @@ REWRITTEN = {
     "card": re.compile(r"[0-9]{4}(\.|  )[0-9]{4}\1[0-9]{4}\1[0-9]{4}"),
 }
 
-#: About how many documents the trees learn from, and the longest of them in bytes.
-TRAINING_DOCUMENTS, TRAINING_BYTES = 2_000, 20_000
+#: One document in so many is kept from the trees, to calibrate the threshold.
+FOLDS = 4
 #: Share of the proposals above the threshold that must be personal data.
 PRECISION = 0.99
 
@@ -134,8 +138,9 @@ def may_be_personal(text: str, span: Span) -> bool:
 def examples(text: str) -> Iterator[tuple[list[float], float]]:
     """Descriptions with 1 for personal data, 0 for others, made from one document."""
     fixed = fixed_spans(text)
+    taken = TakenPlaces((start, end) for _, start, end in fixed)
     for span in proposals(text):
-        if not may_be_personal(text, span) and not any(start < span[2] and span[1] < end for _, start, end in fixed):
+        if not may_be_personal(text, span) and taken.is_free(*span[1:]):
             yield describe(text, span), 0.0
     for kind, start, end in fixed:
         inside, number = text[start:end], digits(text[start:end])
@@ -188,30 +193,48 @@ class Scorer:
     def score(self, features: list[float]) -> float:
         return sum(weight * _value(tree, features) for weight, tree in self.trees)
 
-    def calibrate(self, unseen: list[tuple[list[float], float]]) -> None:
-        """Set the lowest threshold that keeps ``PRECISION`` on examples not learned from."""
-        right, ranked = 0.0, sorted(((self.score(f), label) for f, label in unseen), reverse=True)
-        for taken, (score, label) in enumerate(ranked, 1):
-            right += label
-            last_of_ties = taken == len(ranked) or ranked[taken][0] < score
+    def calibrate(self, unseen: list[tuple[float, float, int]]) -> None:
+        """Set the lowest threshold that keeps ``PRECISION`` on examples not learned from: scores, labels and counts."""
+        right, taken, ranked = 0.0, 0, sorted(unseen, reverse=True)
+        for place, (score, label, count) in enumerate(ranked, 1):
+            right, taken = right + label * count, taken + count
+            last_of_ties = place == len(ranked) or ranked[place][0] < score
             if score > 0 and last_of_ties and right >= PRECISION * taken:
                 self.threshold = score
 
 
+def _counted_examples(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        counts = Counter()
+        for unseen, text in zip(*(column.to_pylist() for column in batch.columns)):
+            counts.update((unseen, tuple(described), label) for described, label in examples(text))
+        yield record_batch([(*example, count) for example, count in counts.items()], schema)
+
+
 def train(docs: DataFrame) -> Scorer:
-    """Trees from a bounded sample of the documents that hold digits or addresses."""
-    usable = docs.where(F.octet_length("text").between(1, TRAINING_BYTES) & F.col("text").rlike("[0-9@]"))
-    sample = sorted(r["text"] for r in bounded_sample(usable, TRAINING_DOCUMENTS).select("text").collect())
-    per_text = [list(examples(text)) for text in sample]
-    seen = [e for i, found in enumerate(per_text) if i % 4 for e in found]
-    if len({label for _, label in seen}) < 2:
+    """Trees and their threshold, from all documents that hold digits or addresses."""
+    unseen = F.pmod(F.xxhash64("text"), F.lit(FOLDS)) == 0
+    usable = docs.where(F.col("text").rlike("[0-9@]")).select(unseen.alias("unseen"), "text")
+    counted = map_rows(usable, _counted_examples, "unseen boolean, described array<double>, label double, n bigint")
+    counted = counted.groupBy("unseen", "described", "label").agg(F.sum("n").cast("double").alias("n"))
+    folder = run_dir(docs.sparkSession, "examples")
+    counted.write.parquet(folder)
+    rows = docs.sparkSession.read.parquet(folder)
+    seen = rows.where(~F.col("unseen"))
+    if seen.select("label").distinct().count() < 2:
         return Scorer([])
-    rows = docs.sparkSession.createDataFrame(seen, "described array<double>, label double").coalesce(1)
-    trees = GBTClassifier(maxIter=12, maxDepth=4, stepSize=0.3, seed=7, cacheNodeIds=False).fit(
-        rows.select(array_to_vector("described").alias("features"), "label")
+    trees = GBTClassifier(maxIter=12, maxDepth=4, stepSize=0.3, seed=7, cacheNodeIds=False, weightCol="n").fit(
+        seen.select(array_to_vector("described").alias("features"), "label", "n")
     )
     scorer = Scorer([(w, _read_tree(iter(t.toDebugString.splitlines()[1:]))) for w, t in zip(trees.treeWeights, trees.trees)])
-    scorer.calibrate([e for found in per_text[::4] for e in found])
+
+    def scored(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            described, *others = (column.to_pylist() for column in batch.columns)
+            yield record_batch(list(zip(map(scorer.score, described), *others)), schema)
+
+    scores = map_rows(rows.where("unseen").select("described", "label", "n"), scored, "score double, label double, n double")
+    scorer.calibrate([tuple(r) for r in scores.groupBy("score", "label").agg(F.sum("n")).collect()])
     return scorer
 
 

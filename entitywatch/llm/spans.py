@@ -19,11 +19,15 @@ class TakenPlaces:
                 self.starts.append(start)
                 self.ends.append(end)
 
+    def is_free(self, start: int, end: int) -> bool:
+        at = bisect_right(self.ends, start)
+        return at == len(self.starts) or self.starts[at] >= end
+
     def take(self, start: int, end: int) -> bool:
         """Take a span if all of it is free."""
-        at = bisect_right(self.ends, start)
-        if at < len(self.starts) and self.starts[at] < end:
+        if not self.is_free(start, end):
             return False
+        at = bisect_right(self.ends, start)
         self.starts.insert(at, start)
         self.ends.insert(at, end)
         return True

@@ -82,3 +82,14 @@ def test_common_other_spellings_are_found(docs_of):
     rows = pii.find_personal_data(docs_of([*plain.items(), *marked.items()])).collect()
     found = {r["doc_id"]: [(s["kind"], s["start"], s["end"]) for s in r["spans"]] for r in rows}
     assert all(found[i] == [("phone", 19, 33)] for i in plain)
+
+
+def test_all_documents_are_learned_from(docs_of, monkeypatch):
+    """Made-up numbers: the examples of every document reach the trees or the calibration, each counted once."""
+    texts = [f"{'word ' * (i % 7)}call +1 {200 + i % 700} {200 + i * 13 % 700} {1000 + i} or 12345{i % 10}7 " for i in range(5_000)]
+    calibrated, learned = [], []
+    monkeypatch.setattr(pii.Scorer, "calibrate", lambda self, unseen: calibrated.extend(unseen))
+    fit = pii.GBTClassifier.fit
+    monkeypatch.setattr(pii.GBTClassifier, "fit", lambda self, rows: learned.append(rows.groupBy().sum("n").first()[0]) or fit(self, rows))
+    pii.train(docs_of(enumerate(texts)))
+    assert sum(learned) + sum(count for *_, count in calibrated) == sum(len(list(pii.examples(text))) for text in texts)
