@@ -46,6 +46,18 @@ def test_steps_between_two_snapshots(spark):
     assert {k[0] for k in found} == {3}
 
 
+def test_each_row_is_measured_once_for_all_steps(spark, monkeypatch):
+    """The metrics take no more rows than there are, whatever number of steps they serve; the rows are made up."""
+    rows = [(s, f"k{i}", "/P", f"n{i % 7}", ["t"]) for s in (1, 2, 3) for i in range(s, 40 + s)]
+    entities = spark.createDataFrame(rows, "snapshot_id bigint, Key string, entityType string, name string, tags array<string>")
+    measured, measure = [], metrics.snapshot_metrics
+    monkeypatch.setattr(metrics, "snapshot_metrics", lambda taken, *a, **b: measured.append(taken.count()) or measure(taken, *a, **b))
+    found = {tuple(r)[:5]: tuple(r)[5:] for r in explained_metric_changes(entities).collect()}
+    assert measured == [len(rows)]
+    assert found[3, "/P", None, None, metrics.COUNT_METRIC] == (40, 39, 39, 40)
+    assert found[2, "/P", "name", None, metrics.UNIQUENESS_METRIC] == (7 / 40, 7 / 39, 7 / 39, 7 / 40)
+
+
 def test_outer_steps_are_the_metrics_of_the_snapshots(spark, tables_dir):
     found = history.explain_metric_changes(spark, tables_dir).where("snapshot_id = 11")
     measured = metrics.snapshot_metrics(prepare_entities(raw_entities(spark, tables_dir)))
