@@ -227,9 +227,10 @@ def _dealt(length: int, buckets: int, common: np.ndarray) -> Callable:
             counts = np.bincount(piece[sent], minlength=len(texts))
             targets, begins = np.unique(bucket[first][order], return_index=True)
             at = np.concatenate([[0], np.cumsum(counts[order])])
+            lengths, anchored = (ends - starts)[first], places[first]  # once for all buckets, however many there are
             for target, i, j in zip(targets.tolist(), begins.tolist(), [*begins[1:].tolist(), len(order)]):
                 own, occurrences = order[i:j], sent[at[i] : at[j]]
-                sizes = np.stack([(ends - starts)[first[own]], places[first[own]], counts[own]])
+                sizes = np.stack([lengths[own], anchored[own], counts[own]])
                 text = zstandard.compress(b"".join([texts[k] for k in own.tolist()]), 3)
                 ids = [rows[k][0] for k in row[first[own]].tolist()]
                 out.append((target, ids, packed(tags[row[occurrences]]), packed(sizes), packed(starts[occurrences]), None, text))

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from entitywatch.llm.repeated_strings import string_buckets, without_repeated_strings
+from entitywatch.llm.repeated_strings import _dealt, string_buckets, without_repeated_strings
 
 
 def plain(rows: list[tuple[int | None, str | None]], length: int) -> list[tuple]:
@@ -71,3 +73,19 @@ def test_buckets_hold_equal_strings(text, length):
     buckets = string_buckets(np.array(text, np.uint8), length).tolist()
     strings = [bytes(text[i : i + length]) for i in range(len(text) - length + 1)]
     assert len(set(zip(buckets, strings))) == len(set(strings)) == len(set(buckets[: len(strings)]))
+
+
+def test_many_buckets_cost_little_more():
+    """A part of made-up text is dealt to 6000 buckets in not much more time than to 600, rows apart."""
+    text = np.random.default_rng(5).integers(97, 123, 4_000_000, np.uint8).tobytes().decode()
+    batch = pa.record_batch([pa.array([1]), pa.array([0], pa.int32()), pa.array([text])], ["doc_id", "tag", "text"])
+    packed = [(name, pa.binary()) for name in ("tags", "sizes", "starts", "ready", "texts")]
+    schema = pa.schema([("bucket", pa.int32()), ("ids", pa.list_(pa.int64())), *packed])
+
+    def seconds(buckets: int) -> float:
+        begun = time.process_time()
+        assert sum(out.num_rows for out in _dealt(50, buckets, np.zeros(0, np.uint64))([batch], schema)) == buckets
+        return time.process_time() - begun
+
+    few, many = (min(seconds(buckets) for _ in range(2)) for buckets in (600, 6000))
+    assert many < 2.2 * few
