@@ -45,3 +45,25 @@ def test_a_wrong_id_is_noticed():
     encoder.encode_text("some words")
     with pytest.raises(ValueError, match="library"):
         encoder.check()
+
+
+def test_new_words_are_merged_together(library, monkeypatch):
+    texts = ["", "some words, some words", "é日本𝔘 \x00\U0010ffff\n.\tEnd", "  two  spaces  ", "a▁b ▁", "=" * 62, "ab" * 31, "<s></s> <0x0A>", "long" * 16]
+    encoder = sentencepiece_bpe.MergeEncoder(open(MODEL, "rb").read())
+    alone = []
+    merge = encoder.merge
+    monkeypatch.setattr(encoder, "merge", lambda word: alone.append(word) or merge(word))
+    encoder.learn(texts)
+    for text in texts:
+        ids = library.encode(text)
+        assert encoder.encode_text(text) == (",".join(map(str, ids)), library.decode(ids))
+    encoder.check()
+    assert alone == ["▁" + "long" * 16]  # one word at a time is slow, and left to long words
+
+
+def test_a_wrong_id_of_words_merged_together_is_noticed():
+    encoder = sentencepiece_bpe.MergeEncoder(open(MODEL, "rb").read())
+    encoder.table.pairs[:-1] = -1  # without merges the ids must differ from the library's
+    encoder.learn(["some words"])
+    with pytest.raises(ValueError, match="library"):
+        encoder.check()
