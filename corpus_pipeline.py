@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType
 
 from entitywatch.llm import decontamination, exact_duplicates, language_id, near_duplicates, sentencepiece_bpe
+from entitywatch.llm.keys import split_by_keys
 from entitywatch.session import run_dir
 
 
@@ -46,8 +47,10 @@ def _by_key(docs: DataFrame) -> DataFrame:
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Rows whose key is not among the dropped ones."""
-    return docs.join(dropped.select(F.col("doc_id").alias(ROW_KEY)), ROW_KEY, "left_anti").select(*docs.columns)
+    """Rows whose key is not among the dropped ones; only rows that may be dropped are moved."""
+    keys = dropped.select(F.col("doc_id").alias(ROW_KEY)).checkpoint()
+    candidates, others = split_by_keys(docs, ROW_KEY, keys)
+    return others.unionByName(candidates.join(keys, ROW_KEY, "left_anti").select(*docs.columns))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -38,6 +38,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from entitywatch.llm.batches import map_rows, record_batch
+from entitywatch.llm.keys import split_by_keys
 from entitywatch.operators.origins import connected_components
 from entitywatch.session import run_dir
 
@@ -240,10 +241,12 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     )
 
     clusters = connected_components(likely)
-    sizes = docs.select(F.col("doc_id").alias("node"), F.octet_length("text").alias("bytes")).join(clusters, "node")
+    # most texts are in no cluster and stay where they are
+    clustered, _ = split_by_keys(docs.select(F.col("doc_id").alias("node"), "text"), "node", clusters)
+    sizes = clustered.select("node", F.octet_length("text").alias("bytes")).join(clusters, "node")
     blocks = F.greatest(F.count(F.lit(1)) / TEXT_BLOCK, F.sum("bytes") / TEXT_BYTES)
     clusters = clusters.join(sizes.groupBy("component").agg(blocks.alias("blocks")), "component")
-    texts = docs.select(F.col("doc_id").alias("node"), "text").where("text is not null").join(clusters, "node")
+    texts = clustered.where("text is not null").join(clusters, "node")
     confirmed = map_rows(
         _in_blocks(texts, F.col("component"), F.col("blocks"), "node", "text"), _alike_sets(size, percent), edge
     )
