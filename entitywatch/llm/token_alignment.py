@@ -12,7 +12,8 @@ halved together.
 
 Neither tokenizer joins text across the start of a word (a space after other
 text), so texts are aligned word by word, and a task remembers the words it has
-met. Linked tokens end alike, so one is a suffix of the other; the vocabularies
+met. Punctuation after a letter is a word of its own where no token of either
+kind joins the two, so that a word is aligned once, whatever follows it. Linked tokens end alike, so one is a suffix of the other; the vocabularies
 alone bound the number of different links, and their corpus counts fit in one
 small table.
 
@@ -26,6 +27,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +45,10 @@ SPACE_MARK = "▁"
 WORD_START = re.compile(r"(?<=[^\s\x00-\x1f\x7f-\x9f])(?= +[^\s\x00-\x1f\x7f-\x9f])")
 #: White space in a row, the only places where words may start elsewhere than at each space.
 WIDE_SPACE = re.compile(r"\s\s|[\x00-\x09\x0b-\x1f\x7f-\x9f]|^\s|\s$")
+#: What a word is cut at, if no token crosses it: a letter before punctuation. U+FFFD stands for parts of letters in tokens.
+LETTER, PUNCTUATION = "[A-Za-zÀ-ÖØ-öø-\u1fff\ufffd]", "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
+#: Starts a word that follows a letter without a space; no text holds this code point.
+INSIDE = "\ud800"
 #: Bytes of words and of what is known about them that a task remembers, and the bytes that each entry has besides.
 REMEMBERED_BYTES, ENTRY_BYTES = 100_000_000, 300
 
@@ -101,11 +107,26 @@ def byte_characters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
+def _spelled(ids: list[list[int]], table: list[bytes], sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, Iterator[bytes]]:
+    """The tokens of all words in a row, how many each word has, and the bytes that each word's tokens spell."""
+    row, counts = list(chain.from_iterable(ids)), np.fromiter(map(len, ids), np.int64, len(ids))
+    tokens, spelled = np.array(row, np.int64), b"".join(map(table.__getitem__, row))
+    ends = np.concatenate([[0], sizes[tokens].cumsum()])[counts.cumsum()].tolist()
+    return tokens, counts, (spelled[start:end] for start, end in pairwise([0, *ends]))
+
+
+def _without_lead(tokens: np.ndarray, counts: np.ndarray, inside: np.ndarray, lead: int) -> tuple[np.ndarray, np.ndarray]:
+    """Tokens and their counts without the first ``lead`` tokens of the words marked in ``inside``."""
+    kept = np.ones(len(tokens), bool)
+    kept[((counts.cumsum() - counts)[inside][:, None] + np.arange(lead)).ravel()] = False
+    return tokens[kept], counts - lead * inside
+
+
 class Aligner(dict):
     """Words met so far, each with its groups as text, its links and its two token counts.
 
-    A word is written without the space before it. A word that a tokenizer
-    does not give back is None.
+    A word is written without the space before it, or with ``INSIDE`` if there
+    is none. A word that a tokenizer does not give back is None.
     """
 
     def __init__(self, byte_model: str, piece_model: bytes) -> None:
@@ -122,6 +143,12 @@ class Aligner(dict):
         self.pairs = self._possible_links()
         # what is written for a token: its id, and what comes after it inside and at the end of its group
         self.written = [f"{i}{after}" for known, last in ((words, "|"), (pieces, ";")) for i in range(len(known)) for after in (",", last)]
+        self.written_sizes = np.array(list(map(len, self.written)))
+        joined = set(re.findall(f"{LETTER}(?=([{re.escape(PUNCTUATION)}]))", "\n".join(t.decode(errors="replace") for t in self.a_bytes + self.b_bytes)))
+        free = [re.escape(c) for c in PUNCTUATION if c not in joined]
+        self.joint = re.compile(f"(?<={LETTER})(?={'|'.join(free) or '(?!)'})")
+        self.a_lead, self.b_lead = len(self.a.encode(" x", add_special_tokens=False).ids), len(self.b.encode("x"))
+        self.older: dict[str, tuple[str, bytes, int] | None] = {}
         self.size = 0
 
     def _possible_links(self) -> np.ndarray:
@@ -140,18 +167,24 @@ class Aligner(dict):
 
     def learn(self, words: list[str]) -> None:
         """Tokenize and align words that were not met yet, all of them as one sequence."""
-        a_ids = [e.ids for e in self.a.encode_batch_fast([" " + w for w in words], add_special_tokens=False)]
-        b_ids = self.b.encode(words, num_threads=1)
-        texts = [b" " + w.encode() for w in words]
-        sound = [
-            b"".join([self.a_bytes[i] for i in a]) == text == b"".join([self.b_bytes[i] for i in b])
-            for a, b, text in zip(a_ids, b_ids, texts)
-        ]
-        self.update((w, None) for w, ok in zip(words, sound) if not ok)
-        kept = [i for i, ok in enumerate(sound) if ok]
-        if not kept:
+        inside = np.fromiter((w[:1] == INSIDE for w in words), bool, len(words))
+        plain = [w.replace(INSIDE, "x") for w in words]  # with a letter before it, whose tokens are taken off again
+        texts = [b" " + w.encode() for w in plain]
+        sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+        a_ids = [e.ids for e in self.a.encode_batch_fast([" " + w for w in plain], add_special_tokens=False)]
+        a, a_counts, a_spelled = _spelled(a_ids, self.a_bytes, self.a_sizes)
+        b, b_counts, b_spelled = _spelled(self.b.encode(plain, num_threads=1), self.b_bytes, self.b_sizes)
+        sound = np.fromiter((x == text == y for x, text, y in zip(a_spelled, texts, b_spelled)), bool, len(texts))
+        if not sound.all():
+            self.update((words[i], None) for i in np.flatnonzero(~sound))
+            words, sizes, inside = [words[i] for i in np.flatnonzero(sound)], sizes[sound], inside[sound]
+            a, b = a[np.repeat(sound, a_counts)], b[np.repeat(sound, b_counts)]
+            a_counts, b_counts = a_counts[sound], b_counts[sound]
+        if not words:
             return
-        a, b = (np.array([t for i in kept for t in ids[i]], np.int64) for ids in (a_ids, b_ids))
+        a, a_counts = _without_lead(a, a_counts, inside, self.a_lead)
+        b, b_counts = _without_lead(b, b_counts, inside, self.b_lead)
+        sizes = sizes - 2 * inside
         a_ends, b_ends = self.a_sizes[a].cumsum(), self.b_sizes[b].cumsum()
         cuts = shared_ends(a_ends, b_ends)
         a_last, b_last = np.searchsorted(a_ends, cuts), np.searchsorted(b_ends, cuts)
@@ -159,32 +192,36 @@ class Aligner(dict):
 
         # in the text, the A tokens of a group come before its B tokens
         codes = np.zeros(len(a) + len(b), np.int64)
-        a_group, b_group = np.searchsorted(a_last, np.arange(len(a))), np.searchsorted(b_last, np.arange(len(b)))
-        earlier_b, earlier_a = np.concatenate([[0], b_last + 1])[a_group], (a_last + 1)[b_group]
         a_mark, b_mark = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
         a_mark[a_last] = b_mark[b_last] = 1
+        a_group, b_group = a_mark.cumsum() - a_mark, b_mark.cumsum() - b_mark
+        earlier_b, earlier_a = np.concatenate([[0], b_last + 1])[a_group], (a_last + 1)[b_group]
         codes[np.arange(len(a)) + earlier_b] = 2 * a + a_mark
         codes[np.arange(len(b)) + earlier_a] = 2 * (b + len(self.a_bytes)) + b_mark
-        written = list(map(self.written.__getitem__, codes.tolist()))
+        written = "".join(map(self.written.__getitem__, codes.tolist()))
 
-        ends = np.cumsum([len(texts[i]) for i in kept])
-        of_a, of_b = np.searchsorted(a_ends, ends) + 1, np.searchsorted(b_ends, ends) + 1
+        text_ends = self.written_sizes[codes].cumsum()[(a_counts + b_counts).cumsum() - 1]
+        link_ends = 4 * (np.searchsorted(cuts, sizes.cumsum()) + 1)
         linked = links.tobytes()
-        start = a_start = b_start = link_start = 0
-        for i, a_end, b_end, link_end in zip(kept, of_a.tolist(), of_b.tolist(), (np.searchsorted(cuts, ends) + 1).tolist()):
-            groups = "".join(written[start : a_end + b_end])
-            counts = (a_end - a_start) << 32 | (b_end - b_start)
-            self[words[i]] = groups, linked[4 * link_start : 4 * link_end], counts
-            self.size += len(groups) + len(texts[i]) + 4 * (link_end - link_start) + ENTRY_BYTES
-            start, a_start, b_start, link_start = a_end + b_end, a_end, b_end, link_end
+        start = link_start = 0
+        for word, end, link_end, counts in zip(words, text_ends.tolist(), link_ends.tolist(), (a_counts << 32 | b_counts).tolist()):
+            self[word] = written[start:end], linked[link_start:link_end], counts
+            start, link_start = end, link_end
+        self.size += len(written) + len(linked) + int(sizes.sum()) + ENTRY_BYTES * len(words)
 
     def align(self, texts: list[str | None]) -> Iterator[tuple[int, int, int, str | None, bytes]]:
         """For each text the counts of A tokens, B tokens and groups, the groups as text, and the links."""
-        if self.size > REMEMBERED_BYTES:
+        if self.size > REMEMBERED_BYTES // 2:
+            self.older = dict(self)
             self.clear()
             self.size = 0
-        split = [words_of(text) if text else [] for text in texts]
-        unknown = {word for words in split for word in words} - self.keys()
+        split = [words_of(self.joint.sub(" " + INSIDE, text)) if text else [] for text in texts]
+        unknown = set(chain.from_iterable(split)) - self.keys()
+        again = unknown & self.older.keys()
+        for word in again:
+            self[word] = found = self.older[word]
+            self.size += len(word) + ENTRY_BYTES + (len(found[0]) + len(found[1]) if found else 0)
+        unknown -= again
         if unknown:
             self.learn(list(unknown))
         for words in split:

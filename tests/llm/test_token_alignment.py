@@ -89,3 +89,25 @@ def test_equals_plain_alignment(spark, files, plain, document_texts):
 
 def test_no_rows(spark, files):
     assert link_statistics(spark.createDataFrame([], "doc_id bigint, text string"), *files).collect() == []
+
+
+def test_a_word_is_aligned_once_whatever_follows_it(files, plain):
+    with open(files[0], encoding="utf-8") as byte_model, open(files[1], "rb") as piece_model:
+        aligner = Aligner(byte_model.read(), piece_model.read())
+    text = "stone stone, stone. stone! river river, river. river! größe größe, größe. größe!"
+    texts = [text, "it's (so) well-known, x², “a”. b…, é! é, <s>, a|b x@y.zz", "a,\n b. \x00c, ﬁ. d", "\x00, a,", text]
+    list(aligner.align(texts[:1]))
+    assert len(aligner) == 6
+    for text, (n_a, n_b, n_groups, written, _) in zip(texts, aligner.align(texts), strict=True):
+        own = plain(text)
+        assert (n_a, n_b, n_groups) == (sum(len(a) for a, _ in own), sum(len(b) for _, b in own), len(own))
+        assert (written or "") == ";".join(f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in own)
+
+
+def test_words_met_before_are_kept_when_memory_is_cleared(files, monkeypatch):
+    with open(files[0], encoding="utf-8") as byte_model, open(files[1], "rb") as piece_model:
+        aligner = Aligner(byte_model.read(), piece_model.read())
+    first = list(aligner.align(["some words,"]))
+    monkeypatch.setattr("entitywatch.llm.token_alignment.REMEMBERED_BYTES", 0)
+    monkeypatch.setattr(aligner, "learn", lambda words: pytest.fail(f"learned again: {words}"))
+    assert list(aligner.align(["some words,"])) == first
