@@ -245,10 +245,11 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     clustered, _ = split_by_keys(docs.select(F.col("doc_id").alias("node"), "text"), "node", clusters)
     sizes = clustered.select("node", F.octet_length("text").alias("bytes")).join(clusters, "node")
     blocks = F.greatest(F.count(F.lit(1)) / TEXT_BLOCK, F.sum("bytes") / TEXT_BYTES)
-    clusters = clusters.join(sizes.groupBy("component").agg(blocks.alias("blocks")), "component")
-    texts = clustered.where("text is not null").join(clusters, "node")
+    # few clusters need more than one block, so their numbers go to all tasks and no cluster is gathered in one
+    large = F.broadcast(sizes.groupBy("component").agg(blocks.alias("blocks")).where("blocks > 1"))
+    texts = clustered.where("text is not null").join(clusters, "node").join(large, "component", "left")
     confirmed = map_rows(
-        _in_blocks(texts, F.col("component"), F.col("blocks"), "node", "text"), _alike_sets(size, percent), edge
+        _in_blocks(texts, F.col("component"), F.coalesce("blocks", F.lit(1)), "node", "text"), _alike_sets(size, percent), edge
     )
     groups = connected_components(confirmed)
 

@@ -4,10 +4,10 @@ A code reads ``<type>#<origin>:<local id>``. Entities that share a code are
 duplicate candidates; chains of shared codes form clusters, found as
 connected components with the large-star / small-star algorithm
 (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014).
-Every round is a few joins and aggregations over the edge list; the graph
-never passes through the driver or a single task, and each round's edges
-are checkpointed to the shared folder so that lineage stays short and a
-lost executor only recomputes one round.
+Every star is a join and two aggregations over the edge list; the graph
+never passes through the driver or a single task, and the edges after each
+star are checkpointed to the shared folder. So plans stay short, which keeps
+the driver small, and a lost executor only recomputes one star.
 """
 
 from __future__ import annotations
@@ -81,8 +81,14 @@ def _with_least(edges: DataFrame, key: str, least: Column, many: int) -> DataFra
     return edges.join(hubs, key).unionByName(edges.join(hubs, key, "left_anti").join(others, key))
 
 
+def _rows_of(edges: DataFrame, names: tuple[str, str], *pairs: tuple[Column, Column]) -> DataFrame:
+    """A row for each of the ``pairs`` of every edge, from one pass over the edges."""
+    rows = [F.struct(*(value.alias(name) for name, value in zip(names, pair))) for pair in pairs]
+    return edges.select(F.inline(F.array(*rows)))
+
+
 def _large_star(edges: DataFrame, many: int) -> DataFrame:
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    both = _rows_of(edges, ("src", "dst"), (F.col("src"), F.col("dst")), (F.col("dst"), F.col("src")))
     out = _with_least(both, "src", F.least(F.min("dst"), F.col("src")), many).where(F.col("dst") > F.col("src"))
     return out.select(F.col("dst").alias("src"), F.col("m").alias("dst")).where(F.col("src") != F.col("dst")).distinct()
 
@@ -90,37 +96,37 @@ def _large_star(edges: DataFrame, many: int) -> DataFrame:
 def _small_star(edges: DataFrame, many: int) -> DataFrame:
     oriented = edges.select(F.greatest("src", "dst").alias("big"), F.least("src", "dst").alias("small"))
     joined = _with_least(oriented, "big", F.min("small"), many)
-    out = joined.select(F.col("small").alias("src"), F.col("m").alias("dst")).unionByName(
-        joined.select(F.col("big").alias("src"), F.col("m").alias("dst"))
-    )
+    out = _rows_of(joined, ("src", "dst"), (F.col("small"), F.col("m")), (F.col("big"), F.col("m")))
     return out.where(F.col("src") != F.col("dst")).distinct()
 
 
-def _is_star_forest(edges: DataFrame) -> bool:
-    """True when every node has a single parent and no parent has a parent of its own."""
-    parents = edges.groupBy("src").agg(F.min("dst").alias("least"), F.max("dst").alias("greatest"))
-    if not parents.where("least < greatest").isEmpty():
-        return False
-    chained = edges.select(F.col("dst").alias("node")).distinct().join(
-        edges.select(F.col("src").alias("node")), "node", "left_semi"
+def _edges_left(edges: DataFrame) -> int:
+    """Number of edges; 0 once every node has a single parent and no parent has a parent of its own."""
+    ends = _rows_of(edges, ("node", "parent"), (F.col("src"), F.col("dst")), (F.col("dst"), F.lit(None)))
+    nodes = ends.groupBy("node").agg(
+        F.min("parent").alias("least"),
+        F.max("parent").alias("greatest"),
+        F.count_if(F.col("parent").isNull()).alias("children"),
     )
-    return chained.limit(1).count() == 0
+    unsettled = F.col("least").isNotNull() & ((F.col("least") < F.col("greatest")) | (F.col("children") > 0))
+    found = nodes.agg(F.sum("children").alias("edges"), F.bool_or(unsettled).alias("unsettled")).first()
+    return found["edges"] if found["unsettled"] else 0
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for every node of an undirected edge list; component = smallest node.
 
     Alternates large-star and small-star rounds until the edges form stars
-    around each component's smallest node. Each round is checkpointed
+    around each component's smallest node. Each star is checkpointed
     (reliable checkpoint under ``spark.checkpoint.dir``). A node is a hub when
     it has more than one in ``HUB_SHARE`` of all edges, so hubs are few.
     """
     current = edges.select(
         F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
     ).where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    while not _is_star_forest(current):
-        many = current.count() // HUB_SHARE + HUB_SHARE
-        current = _small_star(_large_star(current, many), many).checkpoint()
+    while left := _edges_left(current):
+        many = left // HUB_SHARE + HUB_SHARE
+        current = _small_star(_large_star(current, many).checkpoint(), many).checkpoint()
     members = current.select(F.col("src").alias("node"), F.col("dst").alias("component"))
     roots = current.select(F.col("dst").alias("node"), F.col("dst").alias("component")).distinct()
     return members.unionByName(roots)

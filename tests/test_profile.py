@@ -77,6 +77,26 @@ def test_components_of_a_long_chain(spark):
     assert got == {**{f"n{i:02d}": "n00" for i in range(40)}, "x1": "x1", "x2": "x1"}
 
 
+def test_components_take_few_tasks(spark):
+    # Made-up hub with 3,000 leaves, some of them tied to a smaller node each. The driver keeps figures of every task.
+    edges = [("m", f"n{i:04d}") for i in range(3000)] + [(f"a{i:02d}", f"n{i:04d}") for i in range(50)]
+    df = spark.createDataFrame(edges, "src string, dst string").repartition(8)
+    context, merged = spark.sparkContext, "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merged)
+    spark.conf.set(merged, "false")
+    context.setJobGroup("components", "")
+    try:
+        got = {r.component for r in origins.connected_components(df).collect()}
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        spark.conf.set(merged, before)
+    tracker = context.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup("components") for s in tracker.getJobInfo(job).stageIds}
+    tasks = sum(info.numCompletedTasks for s in stages if (info := tracker.getStageInfo(s)))
+    assert got == {"a00"}
+    assert tasks < 600
+
+
 def test_duplicate_names_ignore_case_space_and_unicode_form(spark):
     # Made-up names: composed and decomposed accents, case and spacing variants.
     rows = [
